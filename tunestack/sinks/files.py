@@ -33,11 +33,11 @@ def write_play_csv(df: DataFrame, path: str, single_file: bool = True) -> str:
     """Write the play rows as CSV into the folder ``path`` and return it.
 
     ``single_file=True`` produces the one flat file of the export format (one
-    header; the rows pass through one writer task, in their partition order);
+    header; the upstream work stays parallel and only the write is one task);
     ``False`` writes one part per partition in parallel, each with its own
     header, which is the layout to use for large exports.
     """
-    out = df.coalesce(1) if single_file else df
+    out = df.repartition(1) if single_file else df
     out.write.mode("errorifexists").options(**PLAY_CSV_OPTIONS).csv(path)
     return path
 
