@@ -22,19 +22,29 @@ def utc_date(ts: Column) -> Column:
     return F.to_date(utc_wall_clock(ts))
 
 
-def calendar_parts(ts: Column, week_start: str = "monday") -> list[Column]:
-    """Hour, day of month, ISO week, month, calendar year and weekday columns.
+def weekday_number(ts: Column, week_start: str = "monday") -> Column:
+    """Day of week of the UTC instant, counted from 0.
 
     ``week_start="monday"`` numbers weekdays Monday = 0 ... Sunday = 6;
     ``week_start="sunday"`` numbers them Sunday = 0 ... Saturday = 6.
     """
     t = utc_wall_clock(ts)
     if week_start == "monday":
-        weekday = F.weekday(t)
-    elif week_start == "sunday":
-        weekday = F.dayofweek(t) - 1
-    else:
-        raise ValueError(f"week_start must be 'monday' or 'sunday', not {week_start!r}")
+        return F.weekday(t).cast("int")
+    if week_start == "sunday":
+        return (F.dayofweek(t) - 1).cast("int")
+    raise ValueError(f"week_start must be 'monday' or 'sunday', not {week_start!r}")
+
+
+def hour_of_day(ts: Column) -> Column:
+    """Hour (0-23) of the UTC instant."""
+    return F.hour(utc_wall_clock(ts)).cast("int")
+
+
+def calendar_parts(ts: Column, week_start: str = "monday") -> list[Column]:
+    """Hour, day of month, ISO week, month, calendar year and weekday columns."""
+    t = utc_wall_clock(ts)
+    weekday = weekday_number(ts, week_start)
     return [
         F.hour(t).cast("int").alias("hour"),
         F.dayofmonth(t).cast("int").alias("day"),
