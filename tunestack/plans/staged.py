@@ -66,16 +66,20 @@ def build_songs(song_records: DataFrame) -> DataFrame:
         to_duration(F.col("duration")).alias("duration")).distinct()
 
 
-def build_artists(song_records: DataFrame) -> DataFrame:
-    """One row per artist id from its latest delivered record (greatest source file)."""
+def build_artists(song_records: DataFrame, order: str = "source_file") -> DataFrame:
+    """One row per artist id from its latest delivered record.
+
+    Delivery order is the source file, or the staging id (which follows it)
+    when built from ``staging_songs``.
+    """
     rows = song_records.select(
         "artist_id",
         F.col("artist_name").alias("name"),
         F.col("artist_location").alias("location"),
         F.col("artist_latitude").alias("latitude"),
         F.col("artist_longitude").alias("longitude"),
-        "source_file")
-    return last_per_key(rows, ["artist_id"], ["source_file"]).drop("source_file")
+        order)
+    return last_per_key(rows, ["artist_id"], [order]).drop(order)
 
 
 def build_time(events: DataFrame) -> DataFrame:
