@@ -97,7 +97,11 @@ def resolve_exact(play_rows: DataFrame, catalog: DataFrame) -> DataFrame:
     size is under the broadcast threshold and shuffles both sides otherwise;
     AQE splits hot keys (a few hit songs draw several percent of all plays).
     """
-    best = best_exact_matches(catalog)
+    return resolve_with_matches(play_rows, best_exact_matches(catalog))
+
+
+def resolve_with_matches(play_rows: DataFrame, best: DataFrame) -> DataFrame:
+    """The join step of ``resolve_exact``, given the reduced catalog."""
     keyed = play_rows.withColumn("__dur", to_duration(F.col("length")))
     cond = ((keyed["artist"] == best["name"]) & (keyed["song"] == best["title"])
             & (keyed["__dur"] == best["duration"]))
