@@ -49,13 +49,15 @@ def last_per_key(df: DataFrame, keys: Sequence[str], order: Sequence) -> DataFra
 def upsert_columns(df: DataFrame, keys: Sequence[str], order: Sequence,
                    update: Sequence[str]) -> DataFrame:
     """One row per key; ``update`` columns from the last row, others from the first."""
-    order_key = F.struct(*_cols(order))
     kept = [c for c in df.columns if c not in keys and c not in update]
     aggs = []
+    # As in ``_pick``, ties on the order resolve by the picked values themselves.
     if kept:
-        aggs.append(F.min_by(F.struct(*[F.col(c) for c in kept]), order_key).alias("__first"))
+        first = F.struct(*[F.col(c) for c in kept])
+        aggs.append(F.min_by(first, F.struct(*_cols(order), first)).alias("__first"))
     if update:
-        aggs.append(F.max_by(F.struct(*[F.col(c) for c in update]), order_key).alias("__last"))
+        last = F.struct(*[F.col(c) for c in update])
+        aggs.append(F.max_by(last, F.struct(*_cols(order), last)).alias("__last"))
     out = df.groupBy(*keys).agg(*aggs)
     parts = list(keys) + (["__first.*"] if kept else []) + (["__last.*"] if update else [])
     return out.select(*parts).select(*df.columns)

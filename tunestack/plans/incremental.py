@@ -269,13 +269,17 @@ FROM log_events WHERE page = 'NextSong'
 """
 
 INCREMENTAL_USERS_SQL = """
-SELECT userId AS user_id,
-       arg_min(firstName, (ts, sessionId, itemInSession)) AS first_name,
-       arg_min(lastName, (ts, sessionId, itemInSession)) AS last_name,
-       arg_min(gender, (ts, sessionId, itemInSession)) AS gender,
-       arg_max(level, (ts, sessionId, itemInSession)) AS level
-FROM log_events WHERE page = 'NextSong' AND userId IS NOT NULL AND userId <> ''
-GROUP BY userId
+WITH p AS (SELECT * FROM log_events
+           WHERE page = 'NextSong' AND userId IS NOT NULL AND userId <> ''),
+f AS (SELECT userId, firstName, lastName, gender, row_number() OVER (
+        PARTITION BY userId ORDER BY ts, sessionId, itemInSession, firstName NULLS FIRST,
+        lastName NULLS FIRST, gender NULLS FIRST) AS rn FROM p),
+l AS (SELECT userId, level, row_number() OVER (
+        PARTITION BY userId ORDER BY ts DESC, sessionId DESC, itemInSession DESC,
+        level DESC NULLS LAST) AS rn FROM p)
+SELECT f.userId AS user_id, f.firstName AS first_name, f.lastName AS last_name, f.gender,
+       l.level
+FROM f JOIN l ON f.userId = l.userId AND l.rn = 1 WHERE f.rn = 1
 """
 
 RESOLVE_PLAYS_EXACT_SQL = f"""
@@ -302,7 +306,10 @@ WITH r AS (
     ON p.artist = b.name AND p.song = b.title
    AND TRY_CAST(p.length AS DECIMAL(10,5)) = b.duration
   WHERE p.page = 'NextSong')
-SELECT row_number() OVER (ORDER BY ts, sessionId, itemInSession) AS songplay_id,
+SELECT row_number() OVER (ORDER BY ts, sessionId, itemInSession, userId NULLS FIRST,
+         level NULLS FIRST, song_id NULLS FIRST, artist_id NULLS FIRST,
+         CAST(sessionId AS VARCHAR) NULLS FIRST, location NULLS FIRST,
+         userAgent NULLS FIRST) AS songplay_id,
        ts AS start_time, userId AS user_id, level, song_id, artist_id,
        CAST(sessionId AS VARCHAR) AS session_id, location, userAgent AS user_agent
 FROM r

@@ -380,14 +380,18 @@ WITH r AS (
     ON p.artist = b.name AND p.song = b.title
    AND TRY_CAST(p.length AS DECIMAL(10,5)) = b.duration
   WHERE p.page = 'NextSong')
-SELECT row_number() OVER (ORDER BY batch, ts, sessionId, itemInSession) AS songplay_id,
+SELECT row_number() OVER (ORDER BY batch, ts, sessionId, itemInSession, userId NULLS FIRST,
+         level NULLS FIRST, song_id NULLS FIRST, artist_id NULLS FIRST,
+         CAST(sessionId AS VARCHAR) NULLS FIRST, location NULLS FIRST,
+         userAgent NULLS FIRST) AS songplay_id,
        ts AS start_time, userId AS user_id, level, song_id, artist_id,
        CAST(sessionId AS VARCHAR) AS session_id, location, userAgent AS user_agent
 FROM r
 """
 
 SONGPLAY_IDS_ACROSS_LOADS_SQL = """
-SELECT row_number() OVER (ORDER BY load, ts, sessionId, itemInSession) AS songplay_id,
+SELECT row_number() OVER (ORDER BY load, ts, sessionId, itemInSession, userId NULLS FIRST)
+         AS songplay_id,
        load, ts AS start_time, userId AS user_id, CAST(sessionId AS VARCHAR) AS session_id
 FROM (SELECT *, CASE WHEN CAST(regexp_extract(log_file, '(\\d{4}-\\d{2}-\\d{2})[^/]*$', 1) AS DATE)
                       < DATE '2026-01-01' THEN 1 ELSE 2 END AS load

@@ -182,7 +182,11 @@ def songs_per_artist(spark: SparkSession, root: str) -> DataFrame:
 
 # ------------------------------------------------------- reference SQL (DuckDB)
 LOG_EVENTS_STAGING_SQL = """
-SELECT row_number() OVER (ORDER BY log_file, ts, sessionId, itemInSession) - 1 AS event_id,
+SELECT row_number() OVER (ORDER BY log_file, ts, sessionId, itemInSession,
+         artist NULLS FIRST, auth NULLS FIRST, firstName NULLS FIRST, gender NULLS FIRST,
+         lastName NULLS FIRST, length NULLS FIRST, level NULLS FIRST, location NULLS FIRST,
+         method NULLS FIRST, page NULLS FIRST, registration NULLS FIRST, song NULLS FIRST,
+         status NULLS FIRST, userAgent NULLS FIRST, userId NULLS FIRST) - 1 AS event_id,
        artist, auth, firstName, gender, itemInSession, lastName, length, level, location,
        method, page, registration, sessionId, song, status, ts, userAgent, userId
 FROM log_events
