@@ -89,7 +89,10 @@ def session_summary(spark: SparkSession, root: str) -> DataFrame:
     return ev.groupBy("sessionId", "userId").agg(
         F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"),
         F.count(F.lit(1)).alias("events"), F.count_if(play).alias("plays"),
-        F.coalesce(F.sum(F.when(play, F.col("length"))), F.lit(0.0)).alias("seconds"),
+        # Lengths carry five decimals: summing them as decimals is exact, so the
+        # result does not depend on the order in which tasks add them up.
+        F.coalesce(F.sum(F.when(play, F.col("length").cast("decimal(20,5)"))).cast("double"),
+                   F.lit(0.0)).alias("seconds"),
         F.count_distinct(F.when(play, F.struct("artist", "song"))).alias("songs"),
     ).select(F.col("sessionId").alias("session_id"), F.col("userId").alias("user_id"),
              "start_ts", "end_ts", "events", "plays", "seconds", "songs")
@@ -237,7 +240,8 @@ WHERE rank <= 3
 SESSION_SUMMARY_SQL = f"""
 SELECT sessionId AS session_id, userId AS user_id, min(ts) AS start_ts, max(ts) AS end_ts,
        count(*) AS events, count(*) FILTER (WHERE page = 'NextSong') AS plays,
-       coalesce(sum(length) FILTER (WHERE page = 'NextSong'), 0.0) AS seconds,
+       coalesce(CAST(sum(CAST(length AS DECIMAL(20,5))) FILTER (WHERE page = 'NextSong')
+                     AS DOUBLE), 0.0) AS seconds,
        count(DISTINCT CASE WHEN page = 'NextSong' THEN (artist, song) END) AS songs
 FROM ({_DISTINCT_EVENTS_SQL}) GROUP BY sessionId, userId
 """

@@ -22,7 +22,7 @@ from tunestack.operators.merge import merge_keep_first, merge_upsert_columns
 from tunestack.operators.quality import duplicate_keys, union_all
 from tunestack.plans import audits, incremental, serving, staged
 from tunestack.schemas import TABLES
-from tunestack.session import work_path
+from tunestack.session import checkpoint_root, work_path
 from tunestack.sinks.files import read_play_csv, write_play_csv, write_table
 from tunestack.sources import tables
 
@@ -122,19 +122,23 @@ def load_incremental_by_day(spark: SparkSession, song_records: DataFrame, events
                             target: str, max_batches: int | None = None) -> DataFrame:
     """Load the logs one log-file date at a time, committing after each date.
 
-    A batch writes its rows into new folders (one attempt folder per table)
-    and then appends one commit record naming them.  A restart reads the
-    commit log, skips committed dates and continues the songplay ids from the
-    largest committed id, so a stop after any batch followed by a restart
-    gives the table of one uninterrupted run; an interrupted batch leaves
-    only uncommitted folders, which readers never see.  ``max_batches``
-    stops after that many new batches (to pause a long backfill).
+    The pending dates are resolved and numbered in one pass -- ids run over
+    (date, ts, sessionId, itemInSession) from the largest committed id -- and
+    written partitioned by date into a new attempt folder.  Then each date is
+    committed in order: the users dimension is merged with that date's plays
+    and one commit record naming the date's fact, time and users folders is
+    appended.  A restart reads the commit log, skips committed dates and
+    renumbers the rest from the last committed id, which yields the same ids a
+    single run gives; folders of an interrupted attempt are never named by a
+    commit, so readers never see them.  ``max_batches`` stops after that many
+    new dates (to pause a long backfill).
     """
     commits = _committed(spark, target)
     done = {c.batch for c in commits}
     last = commits[-1] if commits else None
-    catalog_paths = (last.songs, last.artists) if last else None
-    if catalog_paths is None:
+    if last is not None:
+        catalog_paths = (last.songs, last.artists)
+    else:
         attempt = uuid.uuid4().hex[:8]
         catalog_paths = (os.path.join(target, "songs", attempt),
                          os.path.join(target, "artists", attempt))
@@ -144,49 +148,73 @@ def load_incremental_by_day(spark: SparkSession, song_records: DataFrame, events
                                      ["song_id"], []), catalog_paths[0], sort_by=["song_id"])
         write_table(merge_keep_first(stored_artists, incremental.build_artists(song_records),
                                      ["artist_id"], []), catalog_paths[1], sort_by=["artist_id"])
+    fact_parts = [c.songplays for c in commits if c.songplays]
+    days = [d for d in batch_dates(events) if d not in done]
+    if max_batches is not None:
+        days = days[:max_batches]
+    if days:
+        _load_days(spark, events, target, catalog_paths, days,
+                   last.songplays_max_id if last else 0, last.users if last else None,
+                   fact_parts)
+    if not fact_parts:
+        return spark.createDataFrame([], TABLES["incremental_songplays"])
+    return spark.read.parquet(*fact_parts).select("songplay_id", *incremental.FACT_COLUMNS)
+
+
+def _load_days(spark, events, target, catalog_paths, days, max_id, users_path, fact_parts):
+    checkpoint_root(spark)
     catalog = incremental.build_catalog(spark.read.parquet(catalog_paths[0]),
                                         spark.read.parquet(catalog_paths[1]))
-    fact_parts = [c.songplays for c in commits]
-    time_parts = [c.time for c in commits]
-    users_path = last.users if last else None
-    max_id = last.songplays_max_id if last else 0
-    processed = 0
-    for day in batch_dates(events):
-        if day in done:
-            continue
-        if max_batches is not None and processed >= max_batches:
-            break
-        attempt = f"batch={day}/attempt={uuid.uuid4().hex[:8]}"
-        # The substring test reaches the Parquet scan; the date test is exact.
-        batch = events.where(F.col("log_file").contains(f"/{day}-")
-                             & (file_date(F.col("log_file")) == F.lit(day).cast("date")))
-        fact_path = os.path.join(target, "songplays", attempt)
-        write_table(_fact_from_catalog(batch, catalog, start=max_id + 1), fact_path)
-        time_path = os.path.join(target, "time", attempt)
-        time_rows = plays(batch).select(F.col("ts").alias("start_time"),
-                                        *calendar_parts(F.col("ts"), "monday"))
-        write_table(time_rows, time_path)
-        stored_users = (spark.read.parquet(users_path) if users_path
-                        else spark.createDataFrame([], TABLES["incremental_users"]))
-        batch_users = (plays(batch).where(known_user())
-                       .select(F.col("userId").alias("user_id"),
-                               F.col("firstName").alias("first_name"),
-                               F.col("lastName").alias("last_name"), "gender", "level",
-                               *EVENT_ORDER))
-        users_path = os.path.join(target, "users", attempt)
-        write_table(merge_upsert_columns(stored_users, batch_users, ["user_id"],
-                                         list(EVENT_ORDER), ["level"]), users_path)
-        new_max = spark.read.parquet(fact_path).agg(F.max("songplay_id")).first()[0]
-        max_id = new_max if new_max is not None else max_id
+    best = incremental.best_exact_matches(catalog).checkpoint(eager=True)
+    pending = (plays(events).withColumn("batch", file_date(F.col("log_file")).cast("string"))
+               .where(F.col("batch").isin(days)))
+    attempt = f"attempt={uuid.uuid4().hex[:8]}"
+    # Facts of every pending date, numbered in one pass, stored by date.
+    resolved = incremental.resolve_with_matches(
+        pending.select("batch", "ts", "userId", "level", "sessionId", "itemInSession",
+                       "location", "userAgent", "artist", "song", "length"), best)
+    fact = resolved.select(
+        "batch", F.col("ts").alias("start_time"), F.col("userId").alias("user_id"), "level",
+        "song_id", "artist_id", F.col("sessionId").cast("string").alias("session_id"),
+        "location", F.col("userAgent").alias("user_agent"), "sessionId", "itemInSession")
+    order = ["batch", "start_time", "sessionId", "itemInSession", *incremental.FACT_COLUMNS[1:]]
+    numbered = with_dense_id(fact, order, "songplay_id", start=max_id + 1)
+    fact_root = os.path.join(target, "songplays", attempt)
+    (numbered.select("songplay_id", *incremental.FACT_COLUMNS, "batch")
+     .repartition("batch").write.partitionBy("batch").parquet(fact_root))
+    time_root = os.path.join(target, "time", attempt)
+    (pending.select("batch", F.col("ts").alias("start_time"),
+                    *calendar_parts(F.col("ts"), "monday"))
+     .repartition("batch").write.partitionBy("batch").parquet(time_root))
+    users_root = os.path.join(target, "user_plays", attempt)
+    user_rows = (pending.where(known_user())
+                 .select("batch", F.col("userId").alias("user_id"),
+                         F.col("firstName").alias("first_name"),
+                         F.col("lastName").alias("last_name"), "gender", "level", *EVENT_ORDER))
+    user_plays = user_rows.drop("batch").schema
+    user_rows.repartition("batch").write.partitionBy("batch").parquet(users_root)
+    # Largest id per date: one small row per date (the folder names are read back as dates).
+    maxes = {str(r.batch): r.m for r in spark.read.parquet(fact_root).groupBy("batch")
+             .agg(F.max("songplay_id").alias("m")).collect()}
+    for day in days:
+        fact_path = os.path.join(fact_root, f"batch={day}")
+        time_path = os.path.join(time_root, f"batch={day}")
+        stored = (spark.read.schema(TABLES["incremental_users"]).parquet(users_path)
+                  if users_path else spark.createDataFrame([], TABLES["incremental_users"]))
+        day_users = os.path.join(users_root, f"batch={day}")
+        new_users = os.path.join(target, "users", attempt, f"batch={day}")
+        if day in maxes:
+            merged = merge_upsert_columns(stored, spark.read.schema(user_plays).parquet(day_users),
+                                          ["user_id"],
+                                          list(EVENT_ORDER), ["level"])
+            write_table(merged, new_users, sort_by=["user_id"])
+            users_path = new_users
+            max_id = maxes[day]
+            fact_parts.append(fact_path)
         commit = spark.createDataFrame(
-            [(day, max_id, fact_path, time_path, users_path, *catalog_paths)], COMMITS)
+            [(day, max_id, fact_path if day in maxes else "", time_path if day in maxes else "",
+              users_path or "", *catalog_paths)], COMMITS)
         commit.coalesce(1).write.mode("append").parquet(os.path.join(target, "_commits"))
-        fact_parts.append(fact_path)
-        time_parts.append(time_path)
-        processed += 1
-    if not fact_parts:
-        return spark.createDataFrame([], TABLES["incremental_songplays"])
-    return spark.read.parquet(*fact_parts).select("songplay_id", *incremental.FACT_COLUMNS)
 
 
 def incremental_star_resume(spark: SparkSession, root: str, target: str | None = None,
