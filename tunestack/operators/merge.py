@@ -93,9 +93,17 @@ def merge_upsert_columns(target: DataFrame, batch: DataFrame, keys: Sequence[str
 
 
 def merge_last_wins(target: DataFrame, batch: DataFrame, keys: Sequence[str],
-                    order: Sequence) -> DataFrame:
-    """The table after an upsert where the last written row per key wins."""
+                    order: Sequence, partition_by: Sequence[str] | None = None) -> DataFrame:
+    """The table after an upsert where the last written row per key wins.
+
+    With ``partition_by`` (a prefix of the key) the merged rows are
+    hash-partitioned on it first; the per-key aggregation reuses that
+    partitioning, so one shuffle both merges and groups the output for a
+    clustered write.
+    """
     tagged = (target.withColumn("__stage", F.lit(0))
               .unionByName(batch.withColumn("__stage", F.lit(1)), allowMissingColumns=True))
+    if partition_by:
+        tagged = tagged.repartition(*partition_by)
     out = last_per_key(tagged, keys, [F.col("__stage"), *order])
     return out.select(*target.columns)

@@ -171,22 +171,23 @@ def serving_tables(spark: SparkSession, root: str) -> dict[str, VersionedTable]:
 
 def upsert_serving(stream: DataFrame, stores: dict[str, VersionedTable],
                    checkpoint: str) -> StreamingQuery:
-    """Upsert each arriving CSV file's plays into the three serving tables."""
-    builders = {
-        "songs_per_session": serving.build_songs_per_session,
-        "user_songs_per_session": serving.build_user_songs_per_session,
-        "users_per_song": serving.build_users_per_song,
-    }
+    """Upsert each arriving CSV file's plays into the three serving tables.
 
+    Per table one aggregation merges the stored rows (first) with the file's
+    rows (in arrival order) and keeps the last row per key; it runs on data
+    hash-partitioned by the lookup's leading key, which is also the stored
+    layout.
+    """
     def merge(batch: DataFrame, batch_id: int) -> None:
         play_rows = has_artist(batch).persist()
         try:
-            for name, build in builders.items():
-                store = stores[name]
-                fresh = build(play_rows, serving.CSV_ARRIVAL)
-                merged = merge_last_wins(store.current(), fresh, SERVING_KEYS[name], [])
+            for name, store in stores.items():
+                keys = SERVING_KEYS[name]
+                fresh = serving.prepared_rows(name, play_rows, serving.CSV_ARRIVAL)
                 cluster, sort = serving.SERVING_LAYOUT[name]
-                store.commit(batch_id, merged, cluster_by=cluster, sort_by=sort)
+                merged = merge_last_wins(store.current(), fresh, keys, serving.CSV_ARRIVAL,
+                                         partition_by=cluster)
+                store.commit(batch_id, merged, sort_by=[*cluster, *sort])
         finally:
             play_rows.unpersist()
 

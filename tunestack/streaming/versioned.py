@@ -12,7 +12,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 _LOG = StructType([StructField("batch_id", LongType()), StructField("path", StringType())])
@@ -55,8 +55,10 @@ class VersionedTable:
         out = df.select(*self.schema.fieldNames())
         if cluster_by:
             out = out.repartition(*cluster_by).sortWithinPartitions(*cluster_by, *(sort_by or []))
+        elif sort_by:
+            out = out.sortWithinPartitions(*sort_by)
         out.write.parquet(version)
-        record = self.spark.createDataFrame([(batch_id, version)], _LOG)
-        record.coalesce(1).write.mode("append").parquet(self.log_path)
-        self._entries = [*self._log(), record.first()]
+        self.spark.createDataFrame([(batch_id, version)], _LOG).coalesce(1) \
+            .write.mode("append").parquet(self.log_path)
+        self._entries = [*self._log(), Row(batch_id=batch_id, path=version)]
         return True
