@@ -67,3 +67,9 @@ def write_table(df: DataFrame, path: str, cluster_by: list[str] | None = None,
         out = out.sortWithinPartitions(*sort_by)
     out.write.mode("errorifexists").parquet(path)
     return path
+
+
+def append_rows(df: DataFrame, path: str) -> str:
+    """Append rows to a Parquet table without deduplication (new files only)."""
+    df.write.mode("append").parquet(path)
+    return path
