@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunestack.functions.calendar import hour_of_day, utc_date, weekday_number
+from tunestack.functions.calendar import hour_of_day, utc_date, utc_wall_clock, weekday_number
 from tunestack.functions.events import distinct_events, is_play, known_user
 from tunestack.operators.ranking import top_k_per_group
 from tunestack.operators.sequence import with_previous
@@ -157,6 +157,28 @@ def song_transitions(spark: SparkSession, root: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("transitions")))
 
 
+def weekly_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Listeners by week of first activity, and how many are active each later week.
+
+    Weeks start on Monday (UTC).  A listener belongs to the cohort of the week
+    of their first event with a known user id; ``active`` counts cohort
+    members with any event in the week ``weeks_after`` weeks later.  Per
+    listener work is one aggregation, so a heavy listener costs one row.
+    """
+    ev = _events(spark, root).where(known_user()).select(
+        "userId", F.date_trunc("week", utc_wall_clock(F.col("ts"))).cast("date").alias("week"))
+    weeks = ev.distinct()
+    first = weeks.groupBy("userId").agg(F.min("week").alias("cohort_week"))
+    active = weeks.join(first, "userId").select(
+        "cohort_week", (F.date_diff("week", "cohort_week") / 7).cast("int").alias("weeks_after"),
+        "userId")
+    sizes = first.groupBy("cohort_week").agg(F.count(F.lit(1)).alias("cohort_size"))
+    return (active.groupBy("cohort_week", "weeks_after")
+            .agg(F.count(F.lit(1)).alias("active"))
+            .join(sizes, "cohort_week")
+            .select("cohort_week", "weeks_after", "cohort_size", "active"))
+
+
 # ----------------------------------------------------------------- estimates
 def approx_listeners_per_song(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct listeners per played song, exact plays."""
@@ -283,3 +305,14 @@ WITH p AS (
 SELECT from_artist, from_song, artist AS to_artist, song AS to_song, count(*) AS transitions
 FROM p WHERE rn > 1 GROUP BY 1, 2, 3, 4
 """
+
+WEEKLY_RETENTION_SQL = f"""
+WITH w AS (SELECT DISTINCT userId, CAST(date_trunc('week', epoch_ms(ts)) AS DATE) AS week
+           FROM ({_DISTINCT_EVENTS_SQL}) WHERE userId IS NOT NULL AND userId <> ''),
+f AS (SELECT userId, min(week) AS cohort_week FROM w GROUP BY userId),
+s AS (SELECT cohort_week, count(*) AS cohort_size FROM f GROUP BY cohort_week)
+SELECT f.cohort_week, CAST(date_diff('day', f.cohort_week, w.week) / 7 AS INT) AS weeks_after,
+       s.cohort_size, count(*) AS active
+FROM w JOIN f ON w.userId = f.userId JOIN s ON s.cohort_week = f.cohort_week
+GROUP BY 1, 2, 3
+"""
