@@ -211,7 +211,7 @@ def approx_top_songs(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
     return counts.orderBy(F.desc("plays_estimate"), F.asc("artist"), F.asc("song")).limit(k)
 
 
-# ------------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------------- the same results as SQL (DuckDB)
 _DISTINCT_EVENTS_SQL = """
 SELECT DISTINCT artist, auth, firstName, gender, itemInSession, lastName, length, level,
        location, method, page, registration, sessionId, song, status, ts, userAgent, userId

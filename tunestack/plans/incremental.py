@@ -238,8 +238,8 @@ def fact_preview(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
     return incremental_songplays(spark, root).orderBy("songplay_id").limit(n)
 
 
-# ------------------------------------------------------- reference SQL (DuckDB)
-# Reference statements over views named like the raw tables.  Tests run them in
+# ------------------------------------------- the same results as SQL (DuckDB)
+# Statements of the same results over views named like the raw tables.  Tests run them in
 # DuckDB and compare with the Spark jobs.
 INCREMENTAL_SONGS_SQL = """
 SELECT song_id, title, artist_id, year, TRY_CAST(duration AS DECIMAL(10,5)) AS duration

@@ -387,7 +387,7 @@ def star_schema_reset(spark: SparkSession, root: str, namespace: str = "tunestac
             .select("table_name", "columns", "rows", "source_table", "source_rows"))
 
 
-# ------------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------------- the same results as SQL (DuckDB)
 INCREMENTAL_STAR_LOAD_SQL = f"""
 SELECT 'songs' AS table_name, (SELECT count(*) FROM ({incremental.INCREMENTAL_SONGS_SQL})) AS rows
 UNION ALL SELECT 'artists', (SELECT count(*) FROM ({incremental.INCREMENTAL_ARTISTS_SQL}))

@@ -180,7 +180,7 @@ def songs_per_artist(spark: SparkSession, root: str) -> DataFrame:
     return songs_per_artist_counts(tables.song_records(spark, root))
 
 
-# ------------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------------- the same results as SQL (DuckDB)
 LOG_EVENTS_STAGING_SQL = """
 SELECT row_number() OVER (ORDER BY log_file, ts, sessionId, itemInSession,
          artist NULLS FIRST, auth NULLS FIRST, firstName NULLS FIRST, gender NULLS FIRST,

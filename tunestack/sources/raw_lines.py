@@ -108,7 +108,7 @@ def raw_line_search(spark: SparkSession, root: str,
     return search_lines(tables.log_lines(spark, root), text)
 
 
-# ------------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------------- the same results as SQL (DuckDB)
 def _quarantine_sql() -> str:
     string_fields = [n for n, t in LOG_FIELDS if isinstance(t, StringType)]
     int_fields = [n for n, t in LOG_FIELDS if isinstance(t, (IntegerType, LongType))]
