@@ -143,3 +143,37 @@ def test_pagerank_matches_power_iteration(spark):
     assert abs(sum(got.values()) - 1.0) < 1e-6
     for i in range(n):
         assert abs(got[i] - r[i]) / r[i] < 1e-4
+
+
+def test_two_batches_give_the_dimensions_of_one(spark, small):
+    from tunestack.functions.events import EVENT_ORDER, known_user, plays
+    from tunestack.plans import incremental
+    from tunestack.schemas import INCREMENTAL_USERS
+    from tunestack.sources import tables
+
+    events = tables.log_events(spark, small)
+    one_shot = incremental.build_users(events)
+    rows = (plays(events).where(known_user())
+            .select(F.col("userId").alias("user_id"), F.col("firstName").alias("first_name"),
+                    F.col("lastName").alias("last_name"), "gender", "level", *EVENT_ORDER))
+    cut = rows.agg(F.percentile_approx("ts", 0.5)).first()[0]
+    empty = spark.createDataFrame([], INCREMENTAL_USERS)
+    first = merge_upsert_columns(empty, rows.where(F.col("ts") <= cut), ["user_id"],
+                                 list(EVENT_ORDER), ["level"])
+    second = merge_upsert_columns(first, rows.where(F.col("ts") > cut), ["user_id"],
+                                  list(EVENT_ORDER), ["level"])
+    assert _sorted(second.collect()) == _sorted(one_shot.collect())
+
+
+def test_repartitioned_input_changes_nothing(spark, small):
+    from tunestack.plans import incremental, staged
+    from tunestack.sources import tables
+
+    events = tables.log_events(spark, small)
+    records = tables.song_records(spark, small)
+    shuffled = events.repartition(13, "userId")
+    for build in (lambda e: incremental.build_songplays(e, records),
+                  lambda e: staged.build_songplays(e, staged.build_artists(records),
+                                                   staged.build_songs(records)),
+                  incremental.build_time, staged.build_users):
+        assert _sorted(build(events).collect()) == _sorted(build(shuffled).collect())
