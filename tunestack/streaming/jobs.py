@@ -3,8 +3,8 @@
 Sources read the landing folder's files oldest first, one file per
 micro-batch by default, so each file's rows arrive together.  Sinks are
 exactly-once: append-only results use the Parquet file sink (its metadata log
-commits files with the checkpoint), keyed results are replaced per batch
-through ``VersionedTable`` inside ``foreachBatch``.  Every query keeps its
+commits files with the checkpoint); keyed results go through ``DeltaTable``
+inside ``foreachBatch``, each batch writing only its own reduced rows.  Every query keeps its
 progress and state in its checkpoint folder, so a restart continues where the
 last committed batch ended.
 """
@@ -16,18 +16,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DateType, LongType, StructField, StructType
+from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
 from tunestack.functions.calendar import file_date, utc_date
 from tunestack.functions.events import has_artist, known_user, plays
-from tunestack.operators.merge import merge_last_wins, merge_upsert_columns
+from tunestack.operators.merge import upsert_columns
 from tunestack.plans import incremental, serving
 from tunestack.schemas import (
-    CSV_RECORD, LOG_FIELD_NAMES, LOG_RECORD, SONGS_PER_SESSION, USER_SONGS_PER_SESSION,
-    USERS_PER_SONG,
+    CSV_RECORD, INCREMENTAL_USERS, LOG_FIELD_NAMES, LOG_RECORD, SONGS_PER_SESSION,
+    USER_SONGS_PER_SESSION, USERS_PER_SONG,
 )
 from tunestack.session import checkpoint_root
-from tunestack.streaming.versioned import VersionedTable
+from tunestack.streaming.versioned import DeltaTable, added, keep_first_update, last_wins
 
 # Copies of an event arrive within a few days of it (same file, the next
 # day's file, or a late file at most three days on).  Deduplication state is
@@ -90,26 +90,44 @@ def append_songplays(stream: DataFrame, song_records: DataFrame, out: str,
     return _start(fact.writeStream.format("parquet").option("path", out), checkpoint)
 
 
-def upsert_users(stream: DataFrame, table: VersionedTable, checkpoint: str) -> StreamingQuery:
+def users_table(spark: SparkSession, path: str) -> DeltaTable:
+    """Users dimension: first-seen names and gender, level of the latest play."""
+    return DeltaTable(spark, path, INCREMENTAL_USERS, keep_first_update(["user_id"], ["level"]))
+
+
+def upsert_users(stream: DataFrame, table: DeltaTable, checkpoint: str) -> StreamingQuery:
     """Insert new listeners; for known ones update only the level (last play wins)."""
     rows = (plays(stream).where(known_user())
             .select(F.col("userId").alias("user_id"), F.col("firstName").alias("first_name"),
                     F.col("lastName").alias("last_name"), "gender", "level", *ARRIVAL))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merged = merge_upsert_columns(table.current(), batch, ["user_id"], ARRIVAL, ["level"])
-        table.commit(batch_id, merged, sort_by=["user_id"])
+        table.commit(batch_id, upsert_columns(batch, ["user_id"], ARRIVAL, ["level"]))
 
     return _start(rows.writeStream.foreachBatch(merge), checkpoint)
 
 
-def running_plays_by_location_level(stream: DataFrame, table: VersionedTable,
+LOCATION_LEVEL = StructType([StructField("location", StringType()),
+                             StructField("level", StringType()),
+                             StructField("plays", LongType())])
+
+
+def location_level_table(spark: SparkSession, path: str) -> DeltaTable:
+    """Running counts per (location, level): the latest emitted count per key."""
+    return DeltaTable(spark, path, LOCATION_LEVEL, last_wins(["location", "level"]))
+
+
+def running_plays_by_location_level(stream: DataFrame, table: DeltaTable,
                                     checkpoint: str) -> StreamingQuery:
-    """Running play counts per (location, level), the table updated after each batch."""
+    """Running play counts per (location, level), the table updated after each batch.
+
+    The counts live in the query's state store; each batch emits the keys it
+    changed with their new totals, which become that batch's delta.
+    """
     counts = plays(stream).groupBy("location", "level").agg(F.count("level").alias("plays"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        table.commit(batch_id, merge_last_wins(table.current(), batch, ["location", "level"], []))
+        table.commit(batch_id, batch)
 
     return _start(counts.writeStream.outputMode("update").foreachBatch(merge), checkpoint)
 
@@ -118,14 +136,19 @@ DAILY_LATE = StructType([StructField("event_date", DateType()),
                          StructField("plays", LongType()), StructField("dropped", LongType())])
 
 
-def daily_plays_late_limit(stream: DataFrame, table: VersionedTable, checkpoint: str,
+def daily_late_table(spark: SparkSession, path: str) -> DeltaTable:
+    """Daily accepted and dropped plays, added up over batches."""
+    return DeltaTable(spark, path, DAILY_LATE, added(["event_date"], ["plays", "dropped"]))
+
+
+def daily_plays_late_limit(stream: DataFrame, table: DeltaTable, checkpoint: str,
                            max_days_late: int = 2) -> StreamingQuery:
     """Daily plays by event date, accepting rows filed at most ``max_days_late`` days late.
 
     Each play (all 18 fields) is counted once, at its first delivery: files
     arrive in date order, so if any copy is accepted the first one is.  Plays
     whose first delivery is too late are counted as dropped for their date.
-    The counts of a batch are added to the stored ones.
+    Each batch records its own counts; the table adds them up.
     """
     rows = _event_time(plays(stream)).withColumn(
         "accepted",
@@ -136,10 +159,7 @@ def daily_plays_late_limit(stream: DataFrame, table: VersionedTable, checkpoint:
     def merge(batch: DataFrame, batch_id: int) -> None:
         fresh = batch.groupBy(utc_date(F.col("ts")).alias("event_date")).agg(
             F.count_if("accepted").alias("plays"), F.count_if(~F.col("accepted")).alias("dropped"))
-        total = (table.current().unionByName(fresh).groupBy("event_date")
-                 .agg(F.sum("plays").cast("long").alias("plays"),
-                      F.sum("dropped").cast("long").alias("dropped")))
-        table.commit(batch_id, total, sort_by=["event_date"])
+        table.commit(batch_id, fresh)
 
     return _start(first.writeStream.foreachBatch(merge), checkpoint)
 
@@ -164,30 +184,26 @@ SERVING_KEYS = {
 }
 
 
-def serving_tables(spark: SparkSession, root: str) -> dict[str, VersionedTable]:
-    return {name: VersionedTable(spark, os.path.join(root, name), schema)
+def serving_tables(spark: SparkSession, root: str) -> dict[str, DeltaTable]:
+    """The three serving tables, last write per key winning."""
+    return {name: DeltaTable(spark, os.path.join(root, name), schema,
+                             last_wins(SERVING_KEYS[name]))
             for name, schema in SERVING_SCHEMAS.items()}
 
 
-def upsert_serving(stream: DataFrame, stores: dict[str, VersionedTable],
+def upsert_serving(stream: DataFrame, stores: dict[str, DeltaTable],
                    checkpoint: str) -> StreamingQuery:
     """Upsert each arriving CSV file's plays into the three serving tables.
 
-    Per table one aggregation merges the stored rows (first) with the file's
-    rows (in arrival order) and keeps the last row per key; it runs on data
-    hash-partitioned by the lookup's leading key, which is also the stored
-    layout.
+    A batch's delta per table is its last row per key in arrival order.
+    ``DeltaTable.compact`` (sorted by the lookup key) gives the stored layout
+    of the batch-built tables.
     """
     def merge(batch: DataFrame, batch_id: int) -> None:
         play_rows = has_artist(batch).persist()
         try:
             for name, store in stores.items():
-                keys = SERVING_KEYS[name]
-                fresh = serving.prepared_rows(name, play_rows, serving.CSV_ARRIVAL)
-                cluster, sort = serving.SERVING_LAYOUT[name]
-                merged = merge_last_wins(store.current(), fresh, keys, serving.CSV_ARRIVAL,
-                                         partition_by=cluster)
-                store.commit(batch_id, merged, sort_by=[*cluster, *sort])
+                store.commit(batch_id, serving.build_table(name, play_rows, serving.CSV_ARRIVAL))
         finally:
             play_rows.unpersist()
 
