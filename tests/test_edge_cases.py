@@ -217,3 +217,16 @@ def test_plans_push_filters_and_avoid_slow_paths(spark, small):
         text = df._jdf.queryExecution().executedPlan().toString()
         assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
         assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
+
+
+def test_reset_recreates_every_table_empty_and_typed(spark, small):
+    from tunestack.schemas import TABLES
+
+    location = os.path.join(tempfile.mkdtemp(prefix="run-"), "lake")
+    for _ in range(2):
+        report = pipelines.star_schema_reset(spark, small, namespace="reset_check",
+                                             location=location).collect()
+    assert {r.table_name for r in report} == set(TABLES)
+    assert all(r.rows == 0 and r.source_rows > 0 for r in report)
+    for name, schema in TABLES.items():
+        assert spark.table(f"reset_check.{name}").schema.simpleString() == schema.simpleString()

@@ -353,11 +353,12 @@ RESET_SOURCES = {
 def reset_star_schema(spark: SparkSession, namespace: str, location: str) -> DataFrame:
     """Create ``namespace`` and drop and recreate every table empty with its types.
 
-    Tables are external Parquet tables in new, empty folders under
-    ``location``; dropping a previous definition never deletes its data.
+    The namespace and its tables live under ``location`` (never the session's
+    working folder); tables are external Parquet tables in new, empty folders,
+    so dropping a previous definition never deletes its data.
     Returns one row per table with its column count and (zero) rows.
     """
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}`")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}` LOCATION '{location}'")
     for name, schema in TABLES.items():
         spark.sql(f"DROP TABLE IF EXISTS `{namespace}`.`{name}`")
         cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
