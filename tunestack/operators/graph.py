@@ -20,8 +20,9 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
     aggregation by destination; edges are normalized once and stay partitioned
     by source.  Ranks are checkpointed every iteration (the lineage would
     otherwise grow with the iteration count).  Iteration stops when no rank
-    changes by more than ``tol`` relative to itself; only that one number and
-    the dangling mass reach the driver per iteration.
+    changes by more than ``tol`` relative to itself; that number and the next
+    dangling mass come from one aggregate per iteration, the only values that
+    reach the driver.
     """
     spark = nodes.sparkSession
     checkpoint_root(spark)
@@ -35,8 +36,8 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
                .select("id", F.coalesce("__has_out", F.lit(False)).alias("__has_out"))
                .checkpoint(eager=True))
     ranks = flagged.select("id", "__has_out", F.lit(1.0 / n).alias("rank")).checkpoint(eager=True)
+    dangling = ranks.where(~F.col("__has_out")).agg(F.sum("rank")).first()[0] or 0.0
     for _ in range(max_iter):
-        dangling = ranks.where(~F.col("__has_out")).agg(F.sum("rank")).first()[0] or 0.0
         contrib = (norm.join(ranks.select(F.col("id").alias("src"), "rank"), "src")
                    .groupBy("dst").agg(F.sum(F.col("rank") * F.col("p")).alias("__in")))
         base = (1.0 - damping) / n + damping * dangling / n
@@ -45,7 +46,10 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
                        (F.lit(base) + F.lit(damping) * F.coalesce("__in", F.lit(0.0))).alias("rank"),
                        F.col("rank").alias("__old"))
                .checkpoint(eager=True))
-        change = new.agg(F.max(F.abs(F.col("rank") - F.col("__old")) / F.col("rank"))).first()[0]
+        # One pass gives the convergence test and the next dangling mass.
+        stats = new.agg(F.max(F.abs(F.col("rank") - F.col("__old")) / F.col("rank")).alias("c"),
+                        F.sum(F.when(~F.col("__has_out"), F.col("rank"))).alias("d")).first()
+        change, dangling = stats["c"], stats["d"] or 0.0
         ranks = new.drop("__old")
         if change is None or change < tol:
             break
