@@ -305,7 +305,8 @@ def build_serving(spark: SparkSession, csv_rows: DataFrame, target: str) -> Data
 
     The play file has no delivery timestamp, so rows arriving later are those
     later in (sessionId, itemInSession) order, ties to the greatest row.
-    Lookup errors are raised, never swallowed.
+    The lookups run to completion on the stored tables (their rows are not
+    pulled to the driver); any error is raised, never swallowed.
     """
     play_path = os.path.join(target, "play_file")
     write_play_csv(play_columns(serving.serving_plays(csv_rows)), play_path)
@@ -327,7 +328,7 @@ def build_serving(spark: SparkSession, csv_rows: DataFrame, target: str) -> Data
     for answer in (serving.lookup_song_at_item(stored["songs_per_session"]),
                    serving.lookup_user_session(stored["user_songs_per_session"]),
                    serving.lookup_listeners(stored["users_per_song"])):
-        answer.collect()
+        answer.write.format("noop").mode("overwrite").save()
     _manifest(spark, counts).coalesce(1).write.parquet(os.path.join(target, "_manifest"))
     return spark.read.parquet(os.path.join(target, "_manifest"))
 
