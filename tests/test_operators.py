@@ -177,3 +177,12 @@ def test_repartitioned_input_changes_nothing(spark, small):
                                                    staged.build_songs(records)),
                   incremental.build_time, staged.build_users):
         assert _sorted(build(events).collect()) == _sorted(build(shuffled).collect())
+
+
+def test_argmax_key_ties_go_to_the_smallest_key(spark):
+    from tunestack.operators.ranking import argmax_key, min_key
+
+    df = spark.createDataFrame([("b",), ("a",), ("b",), ("a",), ("c",), (None,), (None,),
+                                (None,)], "k string")
+    assert argmax_key(df, "k").collect()[0].k == "a"
+    assert min_key(df, "k").collect()[0].k == "a"
