@@ -5,8 +5,8 @@ of ``WINDOW`` words start every ``WINDOW / 2`` words, so any statement of up to
 that many words lies whole in one of them; longer templates are looked up by
 parts of that length.  Each window has ``BANDS`` bands of one MinHash value, the
 least of its shingle hashes after a change of bits.  The shortest template (5
-words) shares 3 of 14 shingles with its window, so it is missed with a chance of
-(1 - 3/14)^BANDS, below 1 %; one of 8 words with less than one in 10,000.
+words) shares 3 of 8 shingles with its window, so it is missed with a chance of
+(1 - 3/8)^BANDS, below 1 %; longer ones share more, and have several parts.
 
 Documents that share a band with a template are compared exactly: a license is
 reported if the document holds at least ``CONTAINED`` of the template's shingles.
@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from tunestack.llm.common import read_documents
 
-WINDOW = 16
-BANDS = 20
+WINDOW = 10
+BANDS = 10
 CONTAINED = 0.8
 
 # License names and statements as they are commonly written.
