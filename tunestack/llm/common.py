@@ -1,11 +1,11 @@
-"""Helpers shared by the text jobs: stored intermediate tables and word hashes."""
+"""Helpers shared by the text jobs: stored intermediate tables and hashes of words."""
 
 from __future__ import annotations
 
+import functools
 import os
 
 import numpy as np
-import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,24 +37,47 @@ def split_words(text: str | None) -> list[bytes]:
     return text.encode().split() if text else []
 
 
-class WordHashes(dict):
-    """64-bit hashes of words, remembered up to a fixed number of words."""
+def _bytes_where(test) -> np.ndarray:
+    return np.array([test(b) for b in range(256)], np.uint8)
 
-    def __init__(self, keep: int = 300_000):
-        super().__init__()
-        self.keep = keep
 
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= self.keep:
-            self.clear()
-        value = self[word] = xxhash.xxh64_intdigest(word)
-        return value
+_BLANK = frozenset(b"\t\n\v\f\r ")
+_LETTERS = frozenset(b"0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz") | frozenset(range(128, 256))
+#: Kinds of bytes, for ``hash_runs``: anything but white space; letters and digits only; these and, apart, symbols.
+WORDS = _bytes_where(lambda b: b not in _BLANK)
+LETTERS = _bytes_where(lambda b: b in _LETTERS)
+LETTERS_OR_SYMBOLS = _bytes_where(lambda b: 0 if b in _BLANK else 1 if b in _LETTERS else 2)
 
-    def of(self, words: list[bytes]) -> np.ndarray:
-        return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
+_STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
-_STEP = np.uint64(0x9E3779B97F4A7C15)
+_BASE = 0xD6E8FEB86659FD93
+_BACK = pow(_BASE, -1, 1 << 64)
+
+
+@functools.lru_cache(1)
+def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first ``n`` powers of the base and of its inverse, modulo 2^64."""
+    return tuple(np.cumprod(np.append(np.uint64(1), np.full(n - 1, x, np.uint64)), dtype=np.uint64) for x in (_BASE, _BACK))
+
+
+def hash_runs(text: str | None, kinds: np.ndarray, lower: bool = True) -> np.ndarray:
+    """64-bit hashes of a text's runs of UTF-8 bytes of one kind, in order; kind 0 is left out.
+
+    A run's hash is that of its bytes alone: a polynomial in them, taken for all
+    runs at once from running sums.  ``lower`` puts A-Z in lower case.
+    """
+    if not text:
+        return np.empty(0, np.uint64)
+    data = np.frombuffer(text.encode().lower() if lower else text.encode(), np.uint8)
+    power, inverse = _powers(max(1 << 18, 1 << len(data).bit_length()))
+    kind = kinds[data]
+    ends = np.append(np.flatnonzero(kind[1:] != kind[:-1]) + 1, len(data))
+    starts = np.append(0, ends[:-1])
+    runs = kind[starts] > 0
+    starts, ends = starts[runs], ends[runs]
+    sums = np.append(np.uint64(0), np.cumsum((data.astype(np.uint64) + np.uint64(1)) * power[:len(data)], dtype=np.uint64))
+    return mixed((sums[ends] - sums[starts]) * inverse[starts])
 
 
 def mixed(h: np.ndarray) -> np.ndarray:

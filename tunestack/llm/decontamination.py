@@ -13,7 +13,6 @@ out, since they would be found in ordinary text.
 from __future__ import annotations
 
 import os
-import re
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -23,17 +22,12 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunestack.llm.common import WordHashes, read_documents, stored, windows
+from tunestack.llm.common import LETTERS, hash_runs, read_documents, stored, windows
 
 LEAST = 5
 COVERED = 0.5
 # Seeds are looked up in a bit map of this fixed size before anything is joined.
 SLOTS = 1 << 24
-_WORDS = re.compile(rb"[a-z0-9\x80-\xff]+")
-
-
-def word_hashes(text: str | None, hashes: WordHashes) -> np.ndarray:
-    return hashes.of(_WORDS.findall(text.encode().lower())) if text else np.empty(0, np.uint64)
 
 
 def _common_runs(item: np.ndarray, doc: np.ndarray, item_free: np.ndarray, doc_free: np.ndarray, size: int):
@@ -78,9 +72,8 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """
 
     def seed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes = WordHashes()
         for rows in batches:
-            words = [word_hashes(t, hashes) for t in rows["text"]]
+            words = [hash_runs(t, LETTERS) for t in rows["text"]]
             yield pd.DataFrame({"item_id": rows["item_id"].array, "item": [w.tobytes() for w in words], "seeds": [
                 np.unique(windows(w, LEAST)).view(np.int64) if len(w) >= LEAST else [] for w in words]})
 
@@ -92,11 +85,11 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(np.packbits(bits))
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes, known = WordHashes(), np.unpackbits(shared.value).view(bool)
+        known = np.unpackbits(shared.value).view(bool)
         for rows in batches:
             out = []
             for doc_id, text in zip(rows["doc_id"].array, rows["text"]):
-                words = word_hashes(text, hashes)
+                words = hash_runs(text, LETTERS)
                 if len(words) < LEAST:
                     continue
                 runs = windows(words, LEAST)

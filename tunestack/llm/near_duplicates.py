@@ -11,8 +11,9 @@ The similarity is that of the sets of word 5-grams.  The join is exact:
 3. members of candidate groups are compared shingle by shingle.
 
 Only the linked components are wanted, not all pairs.  So each group is first
-compared with the smallest group at each shared shingle.  This links large groups of copies
-with about one comparison a document.  All pairs of candidates that are still
+compared with one other: of the smallest groups at its shared shingles, the one
+that it meets most often.  This links large groups of copies with about one
+comparison a document.  All pairs of candidates that are still
 in different components are compared afterwards, so no link is lost.
 """
 
@@ -26,7 +27,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunestack.llm.common import WordHashes, read_documents, stored, windows
+from tunestack.llm.common import WORDS, hash_runs, read_documents, stored, windows
 from tunestack.llm.components import components
 
 SHINGLE = 5
@@ -36,9 +37,10 @@ RANKS = 1 << 16
 SMALL = 500_000
 
 
-def shingle_set(text: str | None, hashes: WordHashes) -> np.ndarray:
+def shingle_set(text: str | None) -> np.ndarray:
     """Sorted hashes of the distinct word 5-grams (A-Z in lower case); of all words if fewer."""
-    return np.unique(windows(hashes.of(text.encode().lower().split()), SHINGLE)) if text else np.empty(0, np.uint64)
+    ordered = np.sort(windows(hash_runs(text, WORDS), SHINGLE))
+    return ordered[np.append(True, ordered[1:] != ordered[:-1])] if len(ordered) else ordered
 
 
 def _set_id(shingles: np.ndarray) -> int:
@@ -49,10 +51,10 @@ def _ranks(docs: DataFrame) -> np.ndarray:
     """How many documents' shingles fall into each of ``RANKS`` slots."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes, total = WordHashes(), np.zeros(RANKS, np.int64)
+        total = np.zeros(RANKS, np.int64)
         for rows in batches:
             for text in rows["text"]:
-                total += np.bincount(shingle_set(text, hashes) % RANKS, minlength=RANKS) if text else 0
+                total += np.bincount(shingle_set(text) % RANKS, minlength=RANKS) if text else 0
         slots = np.flatnonzero(total)
         yield pd.DataFrame({"slot": slots.astype("i4"), "n": total[slots]})
 
@@ -67,11 +69,11 @@ def _prefixes(docs: DataFrame) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(_ranks(docs))
 
     def prefix(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes, ranks = WordHashes(), shared.value
+        ranks = shared.value
         for rows in batches:
             out = []
             for text in rows["text"]:
-                s = shingle_set(text, hashes)
+                s = shingle_set(text)
                 keep = len(s) + 1 - -(-PERCENT * len(s) // 100) if len(s) else 0
                 first = s[np.lexsort((s, ranks[s % RANKS]))[:keep]] if keep else s
                 group = xxhash.xxh64_intdigest(first.tobytes(), len(s)) - (1 << 63)
@@ -96,9 +98,8 @@ def _links(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
     wanted = F.broadcast(wanted) if wanted.count() <= SMALL else wanted
 
     def build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes = WordHashes()
         for rows in batches:
-            found = [shingle_set(t, hashes) for t in rows["text"]]
+            found = [shingle_set(t) for t in rows["text"]]
             yield pd.DataFrame({"set_id": map(_set_id, found), "shingles": [s.tobytes() for s in found]})
 
     whole = stored(docs.join(wanted, docs["doc_id"].eqNullSafe(F.col("wanted_id")), "left_semi").select("text")
@@ -135,7 +136,12 @@ def with_components(docs: DataFrame) -> DataFrame:
 
     # Each group's smallest set stands for it; compare with the first group, and within groups.
     heads = sets.groupBy("group").agg(F.min("set_id").alias("head"))
-    near = (shared.where("group != first").select("group", "first").distinct().join(heads, "group")
+    firsts = shared.where("group = first").select("key", F.col("n_shingles").alias("first_n"), F.col("at").alias("first_at"))
+    closest = (shared.where("group != first").join(firsts, "key")
+               .where(_room(F.col("n_shingles"), F.col("at"), F.col("first_n"), F.col("first_at")))
+               .groupBy("group", "first").count()
+               .groupBy("group").agg(F.max_by("first", F.struct("count", "first")).alias("first")))
+    near = (closest.join(heads, "group")
             .join(heads.toDF("first", "other"), "first").select(F.col("head").alias("a"), F.col("other").alias("b")))
     inside = sets.join(heads, "group").select(F.col("set_id").alias("a"), F.col("head").alias("b"))
     links = stored(_links(near.union(inside), sets, docs), "links")

@@ -15,7 +15,6 @@ however long the texts are.
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,19 +22,18 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunestack.llm.common import WordHashes, id_remainder, mixed, read_documents
+from tunestack.llm.common import LETTERS_OR_SYMBOLS, hash_runs, id_remainder, mixed, read_documents
 
 SAMPLE_ROWS = 10_000
 BITS = 20
 KEEP_FROM = 0.3
 # Stands for every pair of two equal tokens.
 TWICE = np.uint64(0x5DEECE66D1234567)
-_TOKENS = re.compile(rb"[A-Za-z0-9\x80-\xff]+|[^A-Za-z0-9\x80-\xff\s]+")
 
 
-def ngram_slots(text: str | None, hashes: WordHashes) -> np.ndarray:
+def ngram_slots(text: str | None) -> np.ndarray:
     """Weight numbers of all single tokens and pairs of neighbours, with repeats."""
-    words = hashes.of(_TOKENS.findall(text.encode().lower())) if text else np.empty(0, np.uint64)
+    words = hash_runs(text, LETTERS_OR_SYMBOLS)
     pairs = mixed(words[:-1] * np.uint64(31) + words[1:])
     pairs[words[:-1] == words[1:]] = TWICE
     return (np.concatenate([words, pairs]) >> np.uint64(64 - BITS)).astype(np.int64)
@@ -75,9 +73,8 @@ def train(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) ->
               .withColumn("turn", F.xxhash64("doc_id")).orderBy("turn", "doc_id").limit(sample_rows))
 
     def features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes = WordHashes()
         for rows in batches:
-            counted = [np.unique(ngram_slots(t, hashes), return_counts=True) for t in rows["text"]]
+            counted = [np.unique(ngram_slots(t), return_counts=True) for t in rows["text"]]
             yield pd.DataFrame({
                 "turn": rows["turn"], "label": rows["label"],
                 "slots": [s.astype("<i4").tobytes() for s, _ in counted],
@@ -105,9 +102,9 @@ def with_score(docs: DataFrame, weights: np.ndarray, column: str = "score") -> D
 
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        w, hashes = shared.value, WordHashes()
+        w = shared.value
         for texts in batches:
-            slots = (ngram_slots(t, hashes) for t in texts)
+            slots = (ngram_slots(t) for t in texts)
             yield pd.Series([float(_logistic(w[-1] + w[s].sum(dtype=float) / max(1, len(s)) ** 0.5))
                              for s in slots], dtype=float)
 

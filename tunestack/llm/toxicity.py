@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunestack.llm.common import WordHashes, id_remainder, read_documents
+from tunestack.llm.common import id_remainder, read_documents
 
 SAMPLE_ROWS = 10_000
 FACTORS = 4
@@ -45,7 +45,7 @@ def _terms(word: str) -> list[bytes]:
 class TermPlaces(dict):
     """For each word, the places of its terms in the model; remembers a fixed number of words."""
 
-    def __init__(self, keys: np.ndarray, keep: int = 300_000):
+    def __init__(self, keys: np.ndarray, keep: int = 100_000):
         super().__init__()
         self.place = {int(k): i for i, k in enumerate(keys)}
         self.keep = keep
@@ -126,11 +126,10 @@ def train(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) ->
               .withColumn("turn", F.xxhash64("doc_id")).orderBy("turn", "doc_id").limit(sample_rows))
 
     def features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes = WordHashes()
         for rows in batches:
             terms = [{x for w in _words(t) for x in _terms(w)} for t in rows["text"]]
             yield pd.DataFrame({"turn": rows["turn"], "label": rows["label"],
-                                "terms": [np.sort(hashes.of(list(x))).tobytes() for x in terms]})
+                                "terms": [np.sort(np.fromiter(map(xxhash.xxh64_intdigest, x), np.uint64, len(x))).tobytes() for x in terms]})
 
     def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         terms, labels = [], []
