@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import contextlib
 import functools
 import os
 
@@ -16,6 +17,21 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(os.path.join(folder, "documents.parquet"))
 
 
+@contextlib.contextmanager
+def small_batches(spark: SparkSession):
+    """Hand texts to Python a thousand rows at a time in the actions run inside.
+
+    Spark's own setting suits short rows; texts of many pages need less at once.
+    """
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "1000")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new folder of the cluster's shared work area and read it back.
 
@@ -23,7 +39,8 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     computing ``df`` again, and Spark knows the table's true size.
     """
     path = work_path(df.sparkSession, name)
-    df.write.parquet(path)
+    with small_batches(df.sparkSession):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -27,7 +27,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunestack.llm.common import WORDS, hash_runs, read_documents, stored, windows
+from tunestack.llm.common import WORDS, hash_runs, read_documents, small_batches, stored, windows
 from tunestack.llm.components import components
 
 SHINGLE = 5
@@ -58,7 +58,8 @@ def _ranks(docs: DataFrame) -> np.ndarray:
         slots = np.flatnonzero(total)
         yield pd.DataFrame({"slot": slots.astype("i4"), "n": total[slots]})
 
-    found = docs.select("text").mapInPandas(count, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
+    with small_batches(docs.sparkSession):
+        found = docs.select("text").mapInPandas(count, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
     out = np.zeros(RANKS, np.int64)
     out[found["slot"]] = found["n"]
     return out
@@ -114,8 +115,8 @@ def _links(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
             out.append(100 * both >= PERCENT * (len(x) + len(y) - both))
         return pd.Series(out, dtype=bool)
 
-    return (pairs.join(whole.toDF("a", "a_set"), "a").join(whole.toDF("b", "b_set"), "b")
-            .where(similar("a_set", "b_set")).select("a", "b"))
+    return stored(pairs.join(whole.toDF("a", "a_set"), "a").join(whole.toDF("b", "b_set"), "b")
+                  .where(similar("a_set", "b_set")).select("a", "b"), "links")
 
 
 def with_components(docs: DataFrame) -> DataFrame:
@@ -144,7 +145,7 @@ def with_components(docs: DataFrame) -> DataFrame:
     near = (closest.join(heads, "group")
             .join(heads.toDF("first", "other"), "first").select(F.col("head").alias("a"), F.col("other").alias("b")))
     inside = sets.join(heads, "group").select(F.col("set_id").alias("a"), F.col("head").alias("b"))
-    links = stored(_links(near.union(inside), sets, docs), "links")
+    links = _links(near.union(inside), sets, docs)
 
     # What is left: candidates in different components.
     parts = _parts(sets, links)
@@ -161,7 +162,7 @@ def with_components(docs: DataFrame) -> DataFrame:
     a, b = (parts.select(F.col("group").alias(f"{x}group"), F.col("set_id").alias(f"{x}set"), F.col("part").alias(f"{x}part"))
             for x in ("", "b_"))
     more = groups.join(a, "group").join(b, "b_group").where("part != b_part").select(F.col("set").alias("a"), F.col("b_set").alias("b"))
-    parts = _parts(sets, stored(links.union(_links(more, sets, docs)), "all-links"))
+    parts = _parts(sets, links.union(_links(more, sets, docs)))
 
     least = parts.join(sets.select("set_id", "sample_id"), "set_id")
     names = least.join(least.groupBy("part").agg(F.min("sample_id").alias("component_id")), "part").select("set_id", "component_id")

@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunestack.llm.common import LETTERS_OR_SYMBOLS, hash_runs, id_remainder, mixed, read_documents
+from tunestack.llm.common import LETTERS_OR_SYMBOLS, hash_runs, id_remainder, mixed, read_documents, small_batches
 
 SAMPLE_ROWS = 10_000
 BITS = 20
@@ -89,10 +89,11 @@ def train(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) ->
                              np.append(counts / np.sqrt(max(1, counts.sum())), np.float32(1)), label))
         yield pd.DataFrame({"weights": [learn_weights(rows).tobytes()]})
 
-    learned = (docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
-               .mapInPandas(features, "turn long, label int, slots binary, counts binary")
-               .repartition(1).sortWithinPartitions("turn", "slots")
-               .mapInPandas(learn, "weights binary").first())
+    with small_batches(docs.sparkSession):
+        learned = (docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
+                   .mapInPandas(features, "turn long, label int, slots binary, counts binary")
+                   .repartition(1).sortWithinPartitions("turn", "slots")
+                   .mapInPandas(learn, "weights binary").first())
     return np.frombuffer(learned["weights"], np.float32)
 
 

@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunestack.llm.common import id_remainder, read_documents
+from tunestack.llm.common import id_remainder, read_documents, small_batches
 
 SAMPLE_ROWS = 10_000
 FACTORS = 4
@@ -142,10 +142,11 @@ def train(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) ->
         yield pd.DataFrame({"bias": [float(bias)], "keys": [keys.tobytes()],
                             "weights": [w.astype("f4").tobytes()], "vectors": [v.astype("f4").tobytes()]})
 
-    row = (docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
-           .mapInPandas(features, "turn long, label int, terms binary")
-           .repartition(1).sortWithinPartitions("turn", "terms")
-           .mapInPandas(learn, "bias double, keys binary, weights binary, vectors binary").first())
+    with small_batches(docs.sparkSession):
+        row = (docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
+               .mapInPandas(features, "turn long, label int, terms binary")
+               .repartition(1).sortWithinPartitions("turn", "terms")
+               .mapInPandas(learn, "bias double, keys binary, weights binary, vectors binary").first())
     return {"bias": row["bias"], "keys": np.frombuffer(row["keys"], np.uint64),
             "weights": np.frombuffer(row["weights"], "f4"),
             "vectors": np.frombuffer(row["vectors"], "f4").reshape(-1, FACTORS)}
