@@ -56,9 +56,10 @@ def tiled_words(item: np.ndarray, doc: np.ndarray, least: int = LEAST) -> int:
     while size >= least:
         runs = sorted(_common_runs(item, doc, item_free, doc_free, size), key=lambda r: (-r[0], r[1], r[2]))
         for n, i, d in runs:
+            if n < runs[0][0]:
+                break  # a rest of a run cut just now may be longer
             if item_free[i:i + n].all() and doc_free[d:d + n].all():
                 item_free[i:i + n] = doc_free[d:d + n] = False
-            # A run cut by a longer one is found again, at its new length.
         if not runs:
             size = size // 2 if size // 2 > least or size == least else least
     return int((~item_free).sum())

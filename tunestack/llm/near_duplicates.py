@@ -43,6 +43,19 @@ def shingle_set(text: str | None) -> np.ndarray:
     return ordered[np.append(True, ordered[1:] != ordered[:-1])] if len(ordered) else ordered
 
 
+def outline(shingles: np.ndarray) -> bytes:
+    """How many shingles fall into each of 512 slots (255 stands for that many or more)."""
+    return np.minimum(np.bincount((shingles >> np.uint64(55)).astype(np.int64), minlength=512), 255).astype(np.uint8).tobytes()
+
+
+def room_by_outline(a: np.ndarray, b: np.ndarray) -> bool:
+    """False if the slots alone rule out the needed overlap."""
+    if max(a.max(), b.max()) == 255:
+        return True
+    both = int(np.minimum(a, b).sum())
+    return 100 * both >= PERCENT * (int(a.sum()) + int(b.sum()) - both)
+
+
 def _set_id(shingles: np.ndarray) -> int:
     return xxhash.xxh64_intdigest(shingles.tobytes()) - (1 << 63)
 
@@ -101,10 +114,15 @@ def _links(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
     def build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             found = [shingle_set(t) for t in rows["text"]]
-            yield pd.DataFrame({"set_id": map(_set_id, found), "shingles": [s.tobytes() for s in found]})
+            yield pd.DataFrame({"set_id": map(_set_id, found), "shingles": [s.tobytes() for s in found],
+                                "outline": [outline(s) for s in found]})
 
     whole = stored(docs.join(wanted, docs["doc_id"].eqNullSafe(F.col("wanted_id")), "left_semi").select("text")
-                   .mapInPandas(build, "set_id long, shingles binary").dropDuplicates(["set_id"]), "sets")
+                   .mapInPandas(build, "set_id long, shingles binary, outline binary").dropDuplicates(["set_id"]), "sets")
+
+    @F.pandas_udf("boolean")
+    def may_be_similar(a: pd.Series, b: pd.Series) -> pd.Series:
+        return pd.Series([room_by_outline(np.frombuffer(x, np.uint8), np.frombuffer(y, np.uint8)) for x, y in zip(a, b)], dtype=bool)
 
     @F.pandas_udf("boolean")
     def similar(a: pd.Series, b: pd.Series) -> pd.Series:
@@ -115,8 +133,14 @@ def _links(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
             out.append(100 * both >= PERCENT * (len(x) + len(y) - both))
         return pd.Series(out, dtype=bool)
 
-    return stored(pairs.join(whole.toDF("a", "a_set"), "a").join(whole.toDF("b", "b_set"), "b")
-                  .where(similar("a_set", "b_set")).select("a", "b"), "links")
+    def with_both(left: DataFrame, column: str) -> DataFrame:
+        for side in "ab":
+            left = left.join(whole.select(F.col("set_id").alias(side), F.col(column).alias(f"{side}_set")), side)
+        return left
+
+    # Most pairs are told apart by the short outlines, so few whole sets are moved.
+    likely = stored(with_both(pairs, "outline").where(may_be_similar("a_set", "b_set")).select("a", "b"), "likely")
+    return stored(with_both(likely, "shingles").where(similar("a_set", "b_set")).select("a", "b"), "links")
 
 
 def with_components(docs: DataFrame) -> DataFrame:

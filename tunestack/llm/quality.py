@@ -94,7 +94,7 @@ def train(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) ->
                    .mapInPandas(features, "turn long, label int, slots binary, counts binary")
                    .repartition(1).sortWithinPartitions("turn", "slots")
                    .mapInPandas(learn, "weights binary").first())
-    return np.frombuffer(learned["weights"], np.float32)
+    return np.frombuffer(learned["weights"], np.float32) if learned else np.zeros((1 << BITS) + 1, np.float32)
 
 
 def with_score(docs: DataFrame, weights: np.ndarray, column: str = "score") -> DataFrame:

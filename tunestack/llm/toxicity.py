@@ -147,6 +147,8 @@ def train(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) ->
                .mapInPandas(features, "turn long, label int, terms binary")
                .repartition(1).sortWithinPartitions("turn", "terms")
                .mapInPandas(learn, "bias double, keys binary, weights binary, vectors binary").first())
+    if row is None:
+        return {"bias": 0.0, "keys": np.empty(0, np.uint64), "weights": np.empty(0, "f4"), "vectors": np.empty((0, FACTORS), "f4")}
     return {"bias": row["bias"], "keys": np.frombuffer(row["keys"], np.uint64),
             "weights": np.frombuffer(row["weights"], "f4"),
             "vectors": np.frombuffer(row["vectors"], "f4").reshape(-1, FACTORS)}
