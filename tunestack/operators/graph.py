@@ -20,7 +20,8 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
     aggregation by destination; edges are normalized once and stay partitioned
     by source.  Ranks are checkpointed every iteration (the lineage would
     otherwise grow with the iteration count).  Iteration stops when no rank
-    changes by more than ``tol`` relative to itself; that number and the next
+    changes by more than ``tol`` relative to itself (an error is raised if that
+    takes over ``max_iter`` steps); that number and the next
     dangling mass come from one aggregate per iteration, the only values that
     reach the driver.
     """
@@ -52,5 +53,5 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
         change, dangling = stats["c"], stats["d"] or 0.0
         ranks = new.drop("__old")
         if change is None or change < tol:
-            break
-    return ranks.select("id", "rank")
+            return ranks.select("id", "rank")
+    raise RuntimeError(f"ranks still change by {change:.2g} after {max_iter} steps")

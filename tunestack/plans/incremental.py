@@ -234,8 +234,15 @@ def songplays_for_song(spark: SparkSession, root: str, song_id: str | None = Non
 
 
 def fact_preview(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
-    """The first ``n`` fact rows by songplay id (a top-n, not a full sort)."""
-    return incremental_songplays(spark, root).orderBy("songplay_id").limit(n)
+    """The first ``n`` fact rows by songplay id.
+
+    Ids follow the play time, so only plays up to the ``n``-th time are resolved and numbered.
+    """
+    events = tables.log_events(spark, root)
+    times = plays(events).select("ts").orderBy(F.col("ts").asc_nulls_first()).limit(n)
+    last = times.agg(F.max("ts")).first()[0]
+    early = events.where(F.col("ts").isNull() | (F.col("ts") <= F.lit(last)))
+    return build_songplays(early, tables.song_records(spark, root)).orderBy("songplay_id").limit(n)
 
 
 # ------------------------------------------- the same results as SQL (DuckDB)

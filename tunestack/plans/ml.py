@@ -7,6 +7,8 @@ recommender an implicit-feedback ALS factorization.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
@@ -88,20 +90,23 @@ def recommend_unplayed(feedback: DataFrame, k: int = 10, rank: int = 16,
 
     ``feedback(userId, artist, song, plays)``.  ALS scores every listener
     against every song in blocked matrix products and keeps a bounded top list
-    per listener; asking for ``k`` plus the most songs any listener played
-    guarantees ``k`` unplayed songs survive the exclusion, so the result is
-    exact for the model.
+    per listener.  Listeners are asked for in classes by the number of songs they
+    played, each for ``k`` plus the most of its class: that leaves ``k`` unplayed
+    songs for everyone, and a heavy listener lengthens no other's list.
     """
     users = with_dense_id(feedback.select("userId").distinct(), ["userId"], "u")
     songs = with_dense_id(feedback.select("artist", "song").distinct(), ["artist", "song"], "i")
     ratings = (feedback.join(users, "userId").join(songs, ["artist", "song"])
                .select(F.col("u").cast("int"), F.col("i").cast("int"),
-                       F.col("plays").cast("float")))
+                       F.col("plays").cast("float")).persist())
     model = ALS(userCol="u", itemCol="i", ratingCol="plays", implicitPrefs=True, rank=rank,
                 regParam=reg, alpha=alpha, seed=seed, coldStartStrategy="drop",
                 nonnegative=False, maxIter=10).fit(ratings)
-    widest = ratings.groupBy("u").count().agg(F.max("count")).first()[0] or 0
-    recs = (model.recommendForAllUsers(k + int(widest))
+    played = ratings.groupBy("u").count().withColumn("class", F.floor(F.log2("count")))
+    classes = played.groupBy("class").agg(F.max("count").alias("most")).collect()
+    lists = [model.recommendForUserSubset(played.where(F.col("class") == c["class"]).select("u"), k + c["most"])
+             for c in classes] or [model.recommendForAllUsers(k)]
+    recs = (reduce(DataFrame.union, lists)
             .select("u", F.posexplode("recommendations").alias("__pos", "r"))
             .select("u", F.col("r.i").alias("i"), F.col("r.rating").alias("score")))
     unplayed = recs.join(ratings.select("u", "i"), ["u", "i"], "left_anti")

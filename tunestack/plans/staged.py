@@ -27,6 +27,7 @@ from tunestack.functions.events import EVENT_ORDER, plays, to_duration
 from tunestack.operators.keys import with_dense_id
 from tunestack.operators.merge import last_per_key
 from tunestack.schemas import LOG_FIELD_NAMES, SONG_FIELD_NAMES
+from tunestack.sinks.files import stored_table
 from tunestack.sources import tables
 
 STAGED_FACT_ORDER = ["start_time", "session_id", "artist_id", "song_id", "user_id",
@@ -123,11 +124,11 @@ def songs_per_artist_counts(song_records: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------ registered jobs
 def log_events_staging(spark: SparkSession, root: str) -> DataFrame:
-    return stage_events(tables.log_events(spark, root))
+    return stored_table(stage_events(tables.log_events(spark, root)), "staging-events", sort_by=["event_id"])
 
 
 def song_records_staging(spark: SparkSession, root: str) -> DataFrame:
-    return stage_songs(tables.song_records(spark, root))
+    return stored_table(stage_songs(tables.song_records(spark, root)), "staging-songs")
 
 
 def staged_users(spark: SparkSession, root: str) -> DataFrame:
@@ -156,8 +157,9 @@ def resolve_plays_loose(spark: SparkSession, root: str) -> DataFrame:
 
 def staged_songplays(spark: SparkSession, root: str) -> DataFrame:
     records = tables.song_records(spark, root)
-    return build_songplays(tables.log_events(spark, root), build_artists(records),
+    fact = build_songplays(tables.log_events(spark, root), build_artists(records),
                            build_songs(records))
+    return stored_table(fact, "staged-songplays", ["location"], ["level", "songplay_id"])
 
 
 def staged_plays_by_location_level(spark: SparkSession, root: str) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tunestack.schemas import PLAY_FILE
+from tunestack.session import work_path
 
 # CSV dialect of the flat play file: header line, every field quoted, a quote
 # inside a field doubled, UTF-8, CRLF line ends.
@@ -55,20 +56,32 @@ def write_table(df: DataFrame, path: str, cluster_by: list[str] | None = None,
                 sort_by: list[str] | None = None, partitions: int | None = None) -> str:
     """Write ``df`` as Parquet, grouped by ``cluster_by`` and sorted by ``sort_by``.
 
-    Rows sharing a cluster key land in the same file, sorted, so Parquet
-    min/max statistics let a lookup on the key skip the other row groups.
+    Files hold neighbouring ranges of (cluster, sort) columns, so Parquet min/max
+    statistics let a lookup on the key skip the others.  A key with very many
+    rows is spread over several files, each a range of the sort columns.
     """
     out = df
     if cluster_by:
-        out = (out.repartition(partitions, *cluster_by) if partitions
-               else out.repartition(*cluster_by))
-        out = out.sortWithinPartitions(*cluster_by, *(sort_by or []))
+        columns = [*cluster_by, *(sort_by or [])]
+        out = (out.repartitionByRange(partitions, *columns) if partitions
+               else out.repartitionByRange(*columns))
+        out = out.sortWithinPartitions(*columns)
     elif sort_by:
         out = out.sortWithinPartitions(*sort_by)
     out.write.mode("errorifexists").parquet(path)
     return path
 
 
+def stored_table(df: DataFrame, name: str, cluster_by: list[str] | None = None,
+                 sort_by: list[str] | None = None, path: str | None = None) -> DataFrame:
+    """Write ``df`` with ``write_table`` and read it back.
+
+    Without a ``path`` the table goes to a new folder of the shared work area.
+    """
+    path = write_table(df, path or work_path(df.sparkSession, name), cluster_by, sort_by)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def append_rows(df: DataFrame, path: str) -> str:
     """Append rows to a Parquet table without deduplication (new files only)."""
     df.write.mode("append").parquet(path)

@@ -69,9 +69,12 @@ def stage_json_paths(spark: SparkSession, root: str, paths: dict[str, str],
 
 
 def stage_json_auto(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
-    """Bulk-load JSON, matching keys to column names; extra keys ignored, missing null."""
+    """Bulk-load JSON, matching keys to column names; extra keys ignored, missing null.
+
+    A record that is cut or otherwise not JSON raises an error.
+    """
     return (spark.read.schema(schema)
-            .options(recursiveFileLookup="true", pathGlobFilter="*.json").json(root))
+            .options(recursiveFileLookup="true", pathGlobFilter="*.json", mode="FAILFAST").json(root))
 
 
 def search_raw_files(spark: SparkSession, root: str, text: str | None = None) -> DataFrame:

@@ -23,6 +23,7 @@ from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType
 
 from tunestack.operators.keys import with_dense_id
 from tunestack.schemas import LOG_FIELDS, LOG_FIELD_NAMES
+from tunestack.sinks.files import stored_table
 from tunestack.sources import tables
 
 # Accepted variant types per declared type of a log field.  JSON integers
@@ -55,18 +56,24 @@ def _any(cols: list[Column]) -> Column:
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Add ``reason`` (null for a good line) and the parsed ``__v`` variant."""
     v = F.col("__v")
-    parsed = lines.withColumn("__v", F.try_parse_json("value"))
+    # Parsing stops after the first value of a text.  A line is one value and
+    # nothing else if it can also stand alone in a list and as a field.
+    # explode(array(x)) keeps filters and fields above it from parsing again.
+    parsed = lines.withColumn("__p", F.explode(F.array(F.struct(
+        F.try_parse_json("value").alias("v"),
+        F.try_parse_json(F.concat(F.lit("["), "value", F.lit("]"))).alias("listed"),
+        F.try_parse_json(F.concat(F.lit('{"v":'), "value", F.lit("}"))).alias("field")))))
+    alone = (F.col("__p.listed").isNotNull() & F.col("__p.field").isNotNull()
+             & F.variant_get("__p.listed", "$[1]", "variant").isNull())
+    parsed = parsed.withColumn("__v", F.col("__p.v"))
     is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
-    # try_parse_json tolerates trailing text after the first value; an object
-    # line must also end at its closing brace.
-    whole = F.rtrim(F.col("value")).endswith("}")
     missing = _any([_field(v, name).isNull() for name in LOG_FIELD_NAMES])
     wrong = _any([~_type_ok(v, name, dtype) for name, dtype in LOG_FIELDS])
     reason = (F.when(F.col("value") == "", "empty")
-              .when(v.isNull() | ~is_object | ~whole, "malformed")
+              .when(v.isNull() | ~is_object | ~alone, "malformed")
               .when(missing, "missing_field")
               .when(wrong, "wrong_type"))
-    return parsed.withColumn("reason", reason)
+    return parsed.withColumn("reason", reason).drop("__p")
 
 
 def quarantine(lines: DataFrame) -> DataFrame:
@@ -96,11 +103,14 @@ def search_lines(lines: DataFrame, text: str) -> DataFrame:
 
 # ------------------------------------------------------------ registered jobs
 def log_lines_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    return quarantine(tables.log_lines(spark, root))
+    """Write the bad lines to a quarantine table."""
+    return stored_table(quarantine(tables.log_lines(spark, root)), "quarantine", sort_by=["file_path", "line_no"])
 
 
 def log_lines_staging(spark: SparkSession, root: str) -> DataFrame:
-    return stage_lines(tables.log_lines(spark, root))
+    """Write the good lines to a staging table, and the bad ones to quarantine."""
+    log_lines_quarantine(spark, root)
+    return stored_table(stage_lines(tables.log_lines(spark, root)), "staging-lines", sort_by=["event_id"])
 
 
 def raw_line_search(spark: SparkSession, root: str,

@@ -29,11 +29,6 @@ from tunestack.schemas import (
 from tunestack.session import checkpoint_root
 from tunestack.streaming.versioned import DeltaTable, added, keep_first_update, last_wins
 
-# Copies of an event arrive within a few days of it (same file, the next
-# day's file, or a late file at most three days on).  Deduplication state is
-# kept this long past an event's time, which makes it exact for such data
-# while keeping the state bounded.
-DEDUP_RETENTION = "5 days"
 ARRIVAL = ["log_file", "ts", "sessionId", "itemInSession"]
 
 
@@ -43,7 +38,7 @@ def log_file_stream(spark: SparkSession, landing: str, files_per_batch: int = 1)
     pattern = os.path.join(landing, "log_data", "*", "*", "*.json")
     return (spark.readStream.schema(LOG_RECORD)
             .option("maxFilesPerTrigger", files_per_batch)
-            .option("mode", "PERMISSIVE")
+            .option("mode", "FAILFAST")
             .json(pattern)
             .withColumn("log_file",
                         F.regexp_extract(F.col("_metadata.file_path"), r"(log_data/.*)$", 1)))
@@ -60,10 +55,6 @@ def csv_file_stream(spark: SparkSession, landing: str, files_per_batch: int = 1)
                         F.regexp_extract(F.col("_metadata.file_path"), r"(event_data/.*)$", 1)))
 
 
-def _event_time(df: DataFrame) -> DataFrame:
-    return df.withColumn("event_time", F.timestamp_millis(F.col("ts")))
-
-
 def _start(writer, checkpoint: str) -> StreamingQuery:
     return writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
 
@@ -150,11 +141,10 @@ def daily_plays_late_limit(stream: DataFrame, table: DeltaTable, checkpoint: str
     whose first delivery is too late are counted as dropped for their date.
     Each batch records its own counts; the table adds them up.
     """
-    rows = _event_time(plays(stream)).withColumn(
+    rows = plays(stream).withColumn(
         "accepted",
         utc_date(F.col("ts")) >= F.date_sub(file_date(F.col("log_file")), max_days_late))
-    first = (rows.withWatermark("event_time", DEDUP_RETENTION)
-             .dropDuplicatesWithinWatermark(LOG_FIELD_NAMES))
+    first = rows.dropDuplicates(LOG_FIELD_NAMES)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         fresh = batch.groupBy(utc_date(F.col("ts")).alias("event_date")).agg(
@@ -165,9 +155,12 @@ def daily_plays_late_limit(stream: DataFrame, table: DeltaTable, checkpoint: str
 
 
 def dedup_events(stream: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
-    """Pass each event (18 fields, nulls equal) through once, tagged with its first file."""
-    first = (_event_time(stream).withWatermark("event_time", DEDUP_RETENTION)
-             .dropDuplicatesWithinWatermark(LOG_FIELD_NAMES)
+    """Pass each event (18 fields, nulls equal) through once, tagged with its first file.
+
+    Events seen are kept as state for good, so a copy is known however late it
+    comes, and no late event is lost.
+    """
+    first = (stream.dropDuplicates(LOG_FIELD_NAMES)
              .select(*LOG_FIELD_NAMES, F.col("log_file").alias("first_file")))
     return _start(first.writeStream.format("parquet").option("path", out), checkpoint)
 
