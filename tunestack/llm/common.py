@@ -19,13 +19,13 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 @contextlib.contextmanager
 def small_batches(spark: SparkSession):
-    """Hand texts to Python a thousand rows at a time in the actions run inside.
+    """Hand texts to Python five hundred rows at a time in the actions run inside.
 
     Spark's own setting suits short rows; texts of many pages need less at once.
     """
     setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
     before = spark.conf.get(setting)
-    spark.conf.set(setting, "1000")
+    spark.conf.set(setting, "500")
     try:
         yield
     finally:

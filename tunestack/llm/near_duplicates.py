@@ -32,7 +32,7 @@ from tunestack.llm.components import components
 
 SHINGLE = 5
 PERCENT = 80
-RANKS = 1 << 16
+RANKS = 1 << 18
 # Up to this many document ids are sent to all tasks; more are joined by a shuffle.
 SMALL = 500_000
 
