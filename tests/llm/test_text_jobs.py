@@ -105,7 +105,7 @@ def test_tiling_matches_the_plain_greedy_rule():
 
 
 def test_leaks_are_found_in_another_order(spark, documents):
-    item = words(7, 40).split()
+    item = [w + "é" for w in words(7, 40).split()]
     moved = " ".join(item[20:] + ["between"] + item[:20]).upper()
     docs = documents([*ODD, f"{words(1, 30)} {moved} {words(2, 30)}", words(3, 90), " ".join(item[:10])])
     bench = spark.createDataFrame([(5, " ".join(item)), (6, None), (7, "a b"), (None, "")], "item_id long, text string")

@@ -30,6 +30,11 @@ COVERED = 0.5
 SLOTS = 1 << 24
 
 
+def word_hashes(text: str | None) -> np.ndarray:
+    """Hashes of a text's words in lower case, letters with accents too."""
+    return hash_runs(text and text.lower(), LETTERS)
+
+
 def _common_runs(item: np.ndarray, doc: np.ndarray, item_free: np.ndarray, doc_free: np.ndarray, size: int):
     """(length, start in item, start in doc) of common unmarked runs of ``size`` or more words."""
     free = lambda marks: np.lib.stride_tricks.sliding_window_view(marks, size).all(axis=1)
@@ -74,7 +79,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     def seed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
-            words = [hash_runs(t, LETTERS) for t in rows["text"]]
+            words = [word_hashes(t) for t in rows["text"]]
             yield pd.DataFrame({"item_id": rows["item_id"].array, "item": [w.tobytes() for w in words], "seeds": [
                 np.unique(windows(w, LEAST)).view(np.int64) if len(w) >= LEAST else [] for w in words]})
 
@@ -90,7 +95,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         for rows in batches:
             out = []
             for doc_id, text in zip(rows["doc_id"].array, rows["text"]):
-                words = hash_runs(text, LETTERS)
+                words = word_hashes(text)
                 if len(words) < LEAST:
                     continue
                 runs = windows(words, LEAST)
