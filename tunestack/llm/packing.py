@@ -24,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunestack.llm.common import read_documents
+from tunestack.llm.common import read_documents, stored
 
 WINDOW = 1024
 STEP = 16
@@ -162,7 +162,10 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def place_of_pieces(docs: DataFrame) -> DataFrame:
-    """``pack`` with a checksum in place of the ids, by the tokenizer in ``TOKENIZER_DIR``."""
+    """``pack`` with a checksum in place of the ids, by the tokenizer in ``TOKENIZER_DIR``.
+
+    The places are written to a table, so all readers see the same sequences.
+    """
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    return pack(docs, path).select(
-        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+    return stored(pack(docs, path).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"), "places")

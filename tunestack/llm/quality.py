@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunestack.llm.common import LETTERS_OR_SYMBOLS, hash_runs, id_remainder, mixed, read_documents, small_batches
+from tunestack.llm.common import LETTERS_OR_SYMBOLS, hash_runs, id_remainder, mixed, read_documents, small_batches, stored
 
 SAMPLE_ROWS = 10_000
 BITS = 20
@@ -122,6 +122,6 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Quality score of every document of ``folder``."""
     labels = spark.read.parquet(os.path.join(folder, "labels.parquet"))
     docs = read_documents(spark, folder).select("doc_id", "text")
-    return classify(docs, labels).select(
-        "doc_id", (id_remainder("doc_id", 5) == 0).alias("held_out"), "score",
-        (F.col("score") >= KEEP_FROM).cast("int").alias("predicted"))
+    scored = stored(classify(docs, labels).select("doc_id", "score"), "quality-scores")
+    return scored.select("doc_id", (id_remainder("doc_id", 5) == 0).alias("held_out"), "score",
+                         (F.col("score") >= KEEP_FROM).cast("int").alias("predicted"))

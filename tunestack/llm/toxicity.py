@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunestack.llm.common import id_remainder, read_documents, small_batches
+from tunestack.llm.common import id_remainder, read_documents, small_batches, stored
 
 SAMPLE_ROWS = 10_000
 FACTORS = 4
@@ -176,6 +176,6 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     labels = spark.read.parquet(os.path.join(folder, "labels.parquet"))
     docs = read_documents(spark, folder).select("doc_id", "text")
     known = labels.where(id_remainder("doc_id", 3) != 1).select("doc_id", F.col("toxic").alias("label"))
-    return with_score(docs, train(docs, known)).select(
-        "doc_id", (id_remainder("doc_id", 3) == 1).alias("held_out"), "score",
-        (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
+    scored = stored(with_score(docs, train(docs, known)).select("doc_id", "score"), "toxicity-scores")
+    return scored.select("doc_id", (id_remainder("doc_id", 3) == 1).alias("held_out"), "score",
+                         (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
