@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import csv
+import glob
 import os
 import tempfile
 
@@ -9,10 +11,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tunestack.functions.calendar import calendar_parts
-from tunestack.plans import incremental, pipelines, staged
+from tunestack.plans import incremental, pipelines, serving, staged
 from tunestack.schemas import LOG_EVENTS, LOG_FIELD_NAMES, LOG_LINES, PLAY_FILE, SONG_RECORDS
 from tunestack.sinks.files import read_play_csv, write_play_csv
-from tunestack.sources import raw_lines
+from tunestack.sources import raw_lines, tables
 
 
 def song(path, song_id, title, artist_id, name, duration, location="", lat=None, year=0):
@@ -198,6 +200,36 @@ def test_resume_after_stop_matches_one_run(spark, catalog):
     assert late.songplay_id == 7     # belongs to the batch of its file, the third
 
 
+def test_songs_delivered_later_resolve_later_plays(spark, catalog):
+    target = os.path.join(tempfile.mkdtemp(prefix="run-"), "star")
+    events = _day_events(spark)
+    first = catalog.where("title = 'Other'")
+    pipelines.load_incremental_by_day(spark, first, events, target, max_batches=1).collect()
+    rows = pipelines.load_incremental_by_day(spark, catalog, events, target).collect()
+    resolved = {r.songplay_id: r.song_id is not None for r in rows}
+    assert resolved == {k: k > 3 for k in range(1, 11)}
+    # A song that comes when all days are loaded is stored too.
+    extra = spark.createDataFrame([song("song_data/A/B/B/TR6.json", "SO6", "New", "AR6", "Duo", 50.0)],
+                                  SONG_RECORDS)
+    again = pipelines.load_incremental_by_day(spark, catalog.union(extra), events, target).collect()
+    assert sorted(again) == sorted(rows)
+    last = spark.read.parquet(os.path.join(target, "_commits")).orderBy("sequence").tail(1)[0]
+    assert {r.song_id for r in spark.read.parquet(last.songs).collect()} == {"SO1", "SO2", "SO3", "SO5", "SO6"}
+
+
+def test_stored_serving_tables_keep_the_row_that_arrived_last(spark, small, odd):
+    for folder in (small, odd):
+        target = os.path.join(tempfile.mkdtemp(prefix="run-"), "serving")
+        plays = tables.csv_events(spark, folder)
+        pipelines.build_serving(spark, plays, target)
+        for name in serving.SERVING_SPECS:
+            stored = spark.read.parquet(os.path.join(target, name))
+            wanted = serving.build_table(name, serving.serving_plays(plays)).select(*stored.columns)
+            assert stored.exceptAll(wanted).count() == wanted.exceptAll(stored).count() == 0, name
+        with open(glob.glob(os.path.join(target, "play_file", "part-*"))[0], newline="") as lines:
+            assert sum(1 for _ in csv.reader(lines)) == serving.serving_plays(plays).count() + 1
+
+
 def test_failed_validation_publishes_nothing(spark, catalog):
     events = spark.createDataFrame([event(1, artist="Nobody", song_="Nothing", length=1.0)],
                                    LOG_EVENTS)

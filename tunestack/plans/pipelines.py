@@ -16,14 +16,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tunestack.functions.calendar import calendar_parts, file_date
-from tunestack.functions.events import EVENT_ORDER, known_user, play_columns, plays
+from tunestack.functions.events import EVENT_ORDER, known_user, plays
 from tunestack.operators.keys import with_dense_id
 from tunestack.operators.merge import merge_keep_first, merge_upsert_columns
 from tunestack.operators.quality import duplicate_keys, union_all
 from tunestack.plans import audits, incremental, serving, staged
 from tunestack.schemas import TABLES
 from tunestack.session import checkpoint_root, work_path
-from tunestack.sinks.files import read_play_csv, write_play_csv, write_table
+from tunestack.sinks.files import read_play_csv, with_file_position, write_play_csv, write_table
 from tunestack.sources import tables
 
 MANIFEST = StructType([StructField("table_name", StringType()), StructField("rows", LongType())])
@@ -95,7 +95,7 @@ def incremental_star_load(spark: SparkSession, root: str, target: str | None = N
 
 # ------------------------------------------------------- day-by-day with resume
 COMMITS = StructType([
-    StructField("batch", StringType()), StructField("songplays_max_id", LongType()),
+    StructField("sequence", LongType()), StructField("batch", StringType()), StructField("songplays_max_id", LongType()),
     StructField("songplays", StringType()), StructField("time", StringType()),
     StructField("users", StringType()), StructField("songs", StringType()),
     StructField("artists", StringType()),
@@ -105,7 +105,7 @@ COMMITS = StructType([
 def _committed(spark: SparkSession, target: str) -> list:
     log = os.path.join(target, "_commits")
     try:
-        return sorted(spark.read.schema(COMMITS).parquet(log).collect(), key=lambda r: r.batch)
+        return sorted(spark.read.schema(COMMITS).parquet(log).collect(), key=lambda r: r.sequence)
     except Exception as err:  # no commit yet
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
             return []
@@ -118,10 +118,38 @@ def batch_dates(events: DataFrame) -> list[str]:
     return [r.d.isoformat() for r in days.collect()]
 
 
+def _merge_catalog(spark: SparkSession, song_records: DataFrame, target: str, last) -> tuple[str, str]:
+    """Folders of the songs and artists once the keys new in ``song_records`` are added.
+
+    Stored rows never change, and a table without new keys keeps its folder.
+    """
+    attempt = uuid.uuid4().hex[:8]
+    paths = []
+    for name, key, build, path in (
+            ("songs", "song_id", incremental.build_songs, last and last.songs),
+            ("artists", "artist_id", incremental.build_artists, last and last.artists)):
+        schema, rows = TABLES[f"incremental_{name}"], build(song_records)
+        stored = spark.createDataFrame([], schema)
+        if path:
+            stored, rows = spark.read.schema(schema).parquet(path), rows.where(F.col(key).isNotNull())
+        if not path or not rows.join(stored, key, "left_anti").isEmpty():
+            path = os.path.join(target, name, attempt)
+            write_table(merge_keep_first(stored, rows, [key], []), path, sort_by=[key])
+        paths.append(path)
+    return tuple(paths)
+
+
+def _commit(spark: SparkSession, target: str, *record) -> None:
+    spark.createDataFrame([record], COMMITS).coalesce(1).write.mode("append").parquet(
+        os.path.join(target, "_commits"))
+
+
 def load_incremental_by_day(spark: SparkSession, song_records: DataFrame, events: DataFrame,
                             target: str, max_batches: int | None = None) -> DataFrame:
     """Load the logs one log-file date at a time, committing after each date.
 
+    Songs and artists delivered since the last run are added first, so later
+    plays resolve to them; plays loaded before stay as they are.
     The pending dates are resolved and numbered in one pass -- ids run over
     (date, ts, sessionId, itemInSession) from the largest committed id -- and
     written partitioned by date into a new attempt folder.  Then each date is
@@ -136,18 +164,7 @@ def load_incremental_by_day(spark: SparkSession, song_records: DataFrame, events
     commits = _committed(spark, target)
     done = {c.batch for c in commits}
     last = commits[-1] if commits else None
-    if last is not None:
-        catalog_paths = (last.songs, last.artists)
-    else:
-        attempt = uuid.uuid4().hex[:8]
-        catalog_paths = (os.path.join(target, "songs", attempt),
-                         os.path.join(target, "artists", attempt))
-        stored_songs = spark.createDataFrame([], TABLES["incremental_songs"])
-        stored_artists = spark.createDataFrame([], TABLES["incremental_artists"])
-        write_table(merge_keep_first(stored_songs, incremental.build_songs(song_records),
-                                     ["song_id"], []), catalog_paths[0], sort_by=["song_id"])
-        write_table(merge_keep_first(stored_artists, incremental.build_artists(song_records),
-                                     ["artist_id"], []), catalog_paths[1], sort_by=["artist_id"])
+    catalog_paths = _merge_catalog(spark, song_records, target, last)
     fact_parts = [c.songplays for c in commits if c.songplays]
     days = [d for d in batch_dates(events) if d not in done]
     if max_batches is not None:
@@ -155,13 +172,17 @@ def load_incremental_by_day(spark: SparkSession, song_records: DataFrame, events
     if days:
         _load_days(spark, events, target, catalog_paths, days,
                    last.songplays_max_id if last else 0, last.users if last else None,
-                   fact_parts)
+                   fact_parts, len(commits))
+    elif last and catalog_paths != (last.songs, last.artists):
+        _commit(spark, target, len(commits), last.batch, last.songplays_max_id, "", "", last.users,
+                *catalog_paths)
     if not fact_parts:
         return spark.createDataFrame([], TABLES["incremental_songplays"])
     return spark.read.parquet(*fact_parts).select("songplay_id", *incremental.FACT_COLUMNS)
 
 
-def _load_days(spark, events, target, catalog_paths, days, max_id, users_path, fact_parts):
+def _load_days(spark, events, target, catalog_paths, days, max_id, users_path, fact_parts,
+               sequence):
     checkpoint_root(spark)
     catalog = incremental.build_catalog(spark.read.parquet(catalog_paths[0]),
                                         spark.read.parquet(catalog_paths[1]))
@@ -181,22 +202,24 @@ def _load_days(spark, events, target, catalog_paths, days, max_id, users_path, f
     numbered = with_dense_id(fact, order, "songplay_id", start=max_id + 1)
     fact_root = os.path.join(target, "songplays", attempt)
     (numbered.select("songplay_id", *incremental.FACT_COLUMNS, "batch")
-     .repartition("batch").write.partitionBy("batch").parquet(fact_root))
+     .repartitionByRange("batch", "songplay_id").write.partitionBy("batch").parquet(fact_root))
     time_root = os.path.join(target, "time", attempt)
     (pending.select("batch", F.col("ts").alias("start_time"),
                     *calendar_parts(F.col("ts"), "monday"))
-     .repartition("batch").write.partitionBy("batch").parquet(time_root))
+     .repartitionByRange("batch", "start_time").write.partitionBy("batch").parquet(time_root))
     users_root = os.path.join(target, "user_plays", attempt)
     user_rows = (pending.where(known_user())
                  .select("batch", F.col("userId").alias("user_id"),
                          F.col("firstName").alias("first_name"),
                          F.col("lastName").alias("last_name"), "gender", "level", *EVENT_ORDER))
     user_plays = user_rows.drop("batch").schema
-    user_rows.repartition("batch").write.partitionBy("batch").parquet(users_root)
+    # Ranges split a day over several tasks, also where one listener has most of it.
+    (user_rows.repartitionByRange("batch", *EVENT_ORDER)
+     .write.partitionBy("batch").parquet(users_root))
     # Largest id per date: one small row per date (the folder names are read back as dates).
     maxes = {str(r.batch): r.m for r in spark.read.parquet(fact_root).groupBy("batch")
              .agg(F.max("songplay_id").alias("m")).collect()}
-    for day in days:
+    for sequence, day in enumerate(days, sequence):
         fact_path = os.path.join(fact_root, f"batch={day}")
         time_path = os.path.join(time_root, f"batch={day}")
         stored = (spark.read.schema(TABLES["incremental_users"]).parquet(users_path)
@@ -211,10 +234,8 @@ def _load_days(spark, events, target, catalog_paths, days, max_id, users_path, f
             users_path = new_users
             max_id = maxes[day]
             fact_parts.append(fact_path)
-        commit = spark.createDataFrame(
-            [(day, max_id, fact_path if day in maxes else "", time_path if day in maxes else "",
-              users_path or "", *catalog_paths)], COMMITS)
-        commit.coalesce(1).write.mode("append").parquet(os.path.join(target, "_commits"))
+        _commit(spark, target, sequence, day, max_id, fact_path if day in maxes else "",
+                time_path if day in maxes else "", users_path or "", *catalog_paths)
 
 
 def incremental_star_resume(spark: SparkSession, root: str, target: str | None = None,
@@ -303,20 +324,19 @@ def staged_star_build(spark: SparkSession, root: str, target: str | None = None)
 def build_serving(spark: SparkSession, csv_rows: DataFrame, target: str) -> DataFrame:
     """Flatten CSV events into the play file, load the three tables from it, answer lookups.
 
-    The play file has no delivery timestamp, so rows arriving later are those
-    later in (sessionId, itemInSession) order, ties to the greatest row.
+    The play file has no delivery column, so it is written in order of arrival
+    and a row's place in it tells which of two came later.
     The lookups run to completion on the stored tables (their rows are not
     pulled to the driver); any error is raised, never swallowed.
     """
     play_path = os.path.join(target, "play_file")
-    write_play_csv(play_columns(serving.serving_plays(csv_rows)), play_path)
-    play_rows = read_play_csv(spark, play_path)
+    write_play_csv(serving.serving_plays(csv_rows), play_path, order=serving.CSV_ARRIVAL)
+    play_rows = with_file_position(read_play_csv(spark, play_path), "position")
     counts = {}
     built = {
-        "songs_per_session": serving.build_songs_per_session(play_rows, serving.PLAY_FILE_ARRIVAL),
-        "user_songs_per_session": serving.build_user_songs_per_session(
-            play_rows, serving.PLAY_FILE_ARRIVAL),
-        "users_per_song": serving.build_users_per_song(play_rows, serving.PLAY_FILE_ARRIVAL),
+        "songs_per_session": serving.build_songs_per_session(play_rows, ["position"]),
+        "user_songs_per_session": serving.build_user_songs_per_session(play_rows, ["position"]),
+        "users_per_song": serving.build_users_per_song(play_rows, ["position"]),
     }
     stored = {}
     for name, df in built.items():

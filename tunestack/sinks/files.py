@@ -9,6 +9,7 @@ Parquet-only lake.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tunestack.schemas import PLAY_FILE
 from tunestack.session import work_path
@@ -30,16 +31,22 @@ PLAY_CSV_OPTIONS = {
 }
 
 
-def write_play_csv(df: DataFrame, path: str, single_file: bool = True) -> str:
+def write_play_csv(df: DataFrame, path: str, single_file: bool = True,
+                   order: list[str] | None = None) -> str:
     """Write the play rows as CSV into the folder ``path`` and return it.
 
     ``single_file=True`` produces the one flat file of the export format (one
     header; the upstream work stays parallel and only the write is one task);
     ``False`` writes one part per partition in parallel, each with its own
-    header, which is the layout to use for large exports.
+    header, which is the layout to use for large exports.  With ``order`` the
+    lines follow these columns (which need not be in the file), ties by the row.
     """
     out = df.repartition(1) if single_file else df
-    out.write.mode("errorifexists").options(**PLAY_CSV_OPTIONS).csv(path)
+    if order:
+        by = [*order, *[c for c in PLAY_FILE.names if c not in order]]
+        out = out if single_file else out.repartitionByRange(*by)
+        out = out.sortWithinPartitions(*by)
+    out.select(*PLAY_FILE.names).write.mode("errorifexists").options(**PLAY_CSV_OPTIONS).csv(path)
     return path
 
 
@@ -52,6 +59,13 @@ def read_play_csv(spark: SparkSession, path: str) -> DataFrame:
             .csv(path))
 
 
+def with_file_position(rows: DataFrame, column: str) -> DataFrame:
+    """Rows just read from files, and a value that grows in the order of file names and lines."""
+    return rows.withColumn(column, F.struct(
+        F.col("_metadata.file_name"), F.col("_metadata.file_block_start"),
+        F.monotonically_increasing_id().alias("line")))
+
+
 def write_table(df: DataFrame, path: str, cluster_by: list[str] | None = None,
                 sort_by: list[str] | None = None, partitions: int | None = None) -> str:
     """Write ``df`` as Parquet, grouped by ``cluster_by`` and sorted by ``sort_by``.
