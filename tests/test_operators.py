@@ -14,6 +14,7 @@ from tunestack.operators.keys import with_dense_id
 from tunestack.operators.merge import (
     first_per_key, last_per_key, merge_keep_first, merge_last_wins, merge_upsert_columns,
 )
+from tunestack.operators.quality import duplicate_keys, null_counts, orphan_keys
 from tunestack.operators.ranking import top_k_per_group
 from tunestack.operators.sequence import with_previous
 from tunestack.operators.similarity import jaccard_top_k
@@ -186,3 +187,13 @@ def test_argmax_key_ties_go_to_the_smallest_key(spark):
                                 (None,)], "k string")
     assert argmax_key(df, "k").collect()[0].k == "a"
     assert min_key(df, "k").collect()[0].k == "a"
+
+
+def test_key_checks_find_planted_faults(spark):
+    users = spark.createDataFrame([("1", "Ann"), ("2", None), ("2", "Bo"), (None, "Cy")], "user_id string, name string")
+    plays = spark.createDataFrame([("1",), ("2",), ("9",), ("9",), (None,)], "user_id string")
+    rows = lambda df: sorted(tuple(r) for r in df.collect())
+    assert rows(duplicate_keys(users, "user_id", "users")) == [("users", "2", 2)]
+    assert rows(orphan_keys(plays, "user_id", users, "user_id")) == [("user_id", "9", 2)]
+    assert rows(null_counts(users, ["user_id", "name"], "star", "users")) == [
+        ("star", "users", "name", 1), ("star", "users", "user_id", 1)]

@@ -45,11 +45,6 @@ def distinct_events(events: DataFrame) -> DataFrame:
     return events.select(*LOG_FIELD_NAMES).dropDuplicates(LOG_FIELD_NAMES)
 
 
-def event_struct() -> Column:
-    """The 18 log fields as one struct, for ordering and identity."""
-    return F.struct(*[F.col(c) for c in LOG_FIELD_NAMES])
-
-
 def to_duration(col: Column) -> Column:
     """Seconds as ``decimal(10,5)``, rounded half up; null when it does not fit."""
     return col.try_cast("decimal(10,5)")
