@@ -193,6 +193,16 @@ def test_rules_reject_broken_text(documents):
     assert {r["doc_id"] for r in rules.keep_good(docs).collect()} == set(range(len(ODD), len(ODD) + 40))
 
 
+@pytest.mark.parametrize("broken", [
+    lambda text: " ".join(w + "%%%~" for w in text.split()),
+    lambda text: " ".join("".join(chr(97 + (ord(c) * 7 + k * k + i * 5) % 26) for i, c in enumerate(w)) for k, w in enumerate(text.split())),
+])
+def test_rules_reject_broken_text_that_is_a_third_of_all(documents, broken):
+    # Text broken on purpose, made up for the test: with symbols, and with letters alone.
+    docs = documents([words(k, 150) for k in range(60)] + [broken(words(k, 150)) for k in range(100, 130)])
+    assert {r["doc_id"] for r in rules.keep_good(docs).collect()} == set(range(60))
+
+
 def test_language_model_sums_to_one_and_scores_by_the_back_off_rule(spark, documents):
     docs = documents(["a b a c", "a b b", "c a b", None]).select("doc_id", "text")
     runs = language_model.token_runs(docs.select("text"))
