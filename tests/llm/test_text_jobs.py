@@ -119,7 +119,8 @@ def test_packing_gives_back_every_id(spark, documents):
     folder = os.environ["TOKENIZER_DIR"]
     tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
     texts = ODD + [words(k, 37 * k) for k in range(40)]
-    rows = packing.pack(documents(texts), os.path.join(folder, "byte_bpe_50k.tiktoken")).toPandas()
+    texts += ["one<|endoftext|> two <|endoftext|>", "a \n\n  b\x1c  c\x85 \u180e  d\u3000 e  "]
+    rows = packing.pack(documents(texts), os.path.join(folder, "byte_bpe_50k.json")).toPandas()
     for doc_id, pieces in rows.sort_values("start").groupby("doc_id"):
         ids = np.frombuffer(b"".join(pieces["ids"]), "<u4").tolist()
         assert ids == tokenizer.encode(texts[doc_id] or "", add_special_tokens=False).ids + [0]
@@ -131,6 +132,14 @@ def test_packing_gives_back_every_id(spark, documents):
     assert set(rows["doc_id"]) == set(range(len(texts))) and short <= documents(texts).rdd.getNumPartitions()
 
 
+def test_very_long_white_space_has_the_ids_of_the_tokenizer():
+    from tokenizers import Tokenizer
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    text = "a" + " " * 2_000_000
+    ids = np.frombuffer(packing.ChunkIds(path).of(text), "<u4")
+    assert np.array_equal(ids, Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids)
+
+
 def test_recipes_are_all_ways_and_least_squares_solves_them():
     ways = packing.recipes(9)
     assert (ways @ np.arange(10) == 9).all() and len(np.unique(ways, axis=0)) == len(ways) == 1 + 4 + 7

@@ -14,8 +14,9 @@ simply run again.  At most one sequence of a block stays short.
 
 from __future__ import annotations
 
-import base64
+import functools
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,18 +32,42 @@ STEP = 16
 BLOCK_TOKENS = 2_000_000
 END_ID = 0
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
-PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# White space and the word after it.  The tokenizer always cuts between a word and white space.
+_CHUNKS = re.compile(r"\s*\S+|\s+")
+# Characters that are white space to one of Python and the tokenizer only, or by some versions of Unicode.
+_UNSURE = re.compile("[\x1c-\x1f\x85\u180e\u200b]")
 
 
-def byte_pair_encoding(path: str):
-    """The encoding of a file with a base64 token and its rank on each line.
+class ChunkIds(dict):
+    """Token ids (little-endian, 32 bits) of words with the white space before them.
 
-    The pattern cuts texts before pairs of bytes are merged.
+    ``path`` is the tokenizer's JSON file.  Short chunks are remembered, up to a fixed number.
     """
-    import tiktoken
-    with open(path, "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding(os.path.basename(path), pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+    def __init__(self, path: str, keep: int = 500_000):
+        super().__init__()
+        from tokenizers import Tokenizer
+        self.tokenizer, self.keep = Tokenizer.from_file(path), keep
+
+    def __missing__(self, chunk: str) -> bytes:
+        ids = np.array(self.tokenizer.encode(chunk, add_special_tokens=False).ids, "<u4").tobytes()
+        if len(chunk) <= 40:
+            if len(self) >= self.keep:
+                self.clear()
+            self[chunk] = ids
+        return ids
+
+    def of(self, text: str | None) -> bytes:
+        """The ids of the whole text."""
+        if not text:
+            return b""
+        return b"".join(map(self.__getitem__, [text] if _UNSURE.search(text) else _CHUNKS.findall(text)))
+
+
+@functools.lru_cache(1)
+def chunk_ids(path: str) -> ChunkIds:
+    """One for all tasks that a Python process runs in turn."""
+    return ChunkIds(path)
 
 
 def recipes(units: int, parts: int = 3) -> np.ndarray:
@@ -104,10 +129,10 @@ def pack_rests(lengths: np.ndarray, ways: np.ndarray, window: int = WINDOW) -> l
     return sequences
 
 
-def pack(docs: DataFrame, ranks: str, window: int = WINDOW) -> DataFrame:
+def pack(docs: DataFrame, tokenizer: str, window: int = WINDOW) -> DataFrame:
     """Pieces of all documents (``doc_id``, ``text``) with their place in a sequence.
 
-    ``ranks`` is the path of a byte-pair rank file that every executor can open.
+    ``tokenizer`` is the path of a tokenizer's JSON file that every executor can open.
 
     Each document's ids are followed by ``END_ID``; a null or empty text has only
     that one.  ``ids`` holds little-endian 32-bit numbers, ``start`` counts the
@@ -118,11 +143,11 @@ def pack(docs: DataFrame, ranks: str, window: int = WINDOW) -> DataFrame:
     end = np.array([END_ID], "<u4").tobytes()
 
     def blocks(batches: Iterator[pd.DataFrame]) -> Iterator[list[tuple]]:
-        encoding = byte_pair_encoding(ranks)
+        known = chunk_ids(tokenizer)
         block, size = [], 0
         for rows in batches:
             for doc_id, text in zip(rows["doc_id"].array, rows["text"]):
-                ids = encoding.encode_to_numpy(text or "").astype("<u4").tobytes() + end
+                ids = known.of(text) + end
                 block.append((None if pd.isna(doc_id) else int(doc_id), ids))
                 size += len(ids) // 4
                 if size >= BLOCK_TOKENS:
@@ -166,6 +191,6 @@ def place_of_pieces(docs: DataFrame) -> DataFrame:
 
     The places are written to a table, so all readers see the same sequences.
     """
-    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     return stored(pack(docs, path).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"), "places")
