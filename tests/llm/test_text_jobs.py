@@ -249,6 +249,20 @@ def test_page_text_by_the_path_of_the_host(spark):
     assert got[8] == "" and got[9] == "no tags & more"
 
 
+LONG = "A long run of text that holds most of the page. " * 9
+
+
+@pytest.mark.parametrize("page, want", [
+    ("<article><h1>Title</h1><div class=intro>Intro.</div><div class=content><p>%s</p></div><div class=content>End.</div></article>", "Title|Intro.|%s|End."),
+    ("<main><h1>Title</h1><article><p>Before.</p><table><tr><td>%s</td></tr></table><p>After.</p></article></main>", "Title|Before.|%s|After."),
+    ("<div class=page><ul><li><a href=/>All the other pages</a></ul><div class=post><h1>Title</h1><div class=text>%s</div></div></div>", "Title|%s"),
+])
+def test_page_text_has_all_blocks_of_the_article(spark, page, want):
+    rows = [(k, "http://host.example/a", f"<body><p>Short.</p>{page % LONG}</body>") for k in range(3)]
+    got = pages.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r["text"] for r in got} == {(want % LONG.strip()).replace("|", "\n")}
+
+
 @pytest.mark.parametrize("job", [near_duplicates.with_components, rules.keep_good, licenses.find_licenses, packing.place_of_pieces])
 def test_empty_tables(documents, spark, job):
     assert job(documents(["x"]).limit(0)).count() == 0

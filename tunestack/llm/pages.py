@@ -1,8 +1,10 @@
 """Main text of web pages, by paths that the pages of a host agree on.
 
 Each page's containers are scored by the running text directly below them.  The
-best one's path (tags with their classes, without numbers) is the page's vote,
-and for each host Spark counts the votes.  Then every page is read again, below
+best one is widened to the article around it, so that titles, introductions and
+text beside a large table cell belong to it too.  Its path (tags with their
+classes, without numbers) is the page's vote, and for each host Spark counts the
+votes.  Then every page is read again, below
 the container of its host's winning path; a page without one uses its own best.
 
 Navigation, headers and footers of pages, side bars, notices, adverts, forms,
@@ -125,12 +127,31 @@ def best_container(blocks: list[tuple[tuple[str, ...], str, int]]) -> str | None
     return max(score, key=lambda c: (score[c], c)) if score else None
 
 
+def main_container(blocks: list[tuple[tuple[str, ...], str, int]]) -> str | None:
+    """The best container, widened to the highest one around it that adds no lines of links.
+
+    An article around it, or else a main element, is taken whole; the page's body never is.
+    """
+    best = best_container(blocks)
+    if best is None:
+        return None
+    around = next(inside[:inside.index(best) + 1] for inside, _, _ in blocks if best in inside)
+    tags = [c.rpartition(" ")[0].rpartition(">")[2].partition(".")[0] for c in around]
+    at = next((tags.index(tag) for tag in ("article", "main") if tag in tags), len(tags) - 1)
+    while at and tags[at - 1] != "body":
+        added = [(line, linked) for inside, line, linked in blocks if around[at - 1] in inside and around[at] not in inside]
+        if any(2 * linked > len(line) for line, linked in added):
+            break
+        at -= 1
+    return around[at]
+
+
 def main_text(page: str | None, path: str | None) -> str:
-    """The page's lines below the containers with this path, or else below its best one."""
+    """The page's lines below the containers with this path, or else below its own main one."""
     blocks = read_blocks(page)
     lines = [line for inside, line, _ in blocks if any(c.rpartition(" ")[0] == path for c in inside)]
     if not lines:
-        best = best_container(blocks)
+        best = main_container(blocks)
         lines = [line for inside, line, _ in blocks if best in inside or not best]
     return "\n".join(lines)
 
@@ -145,7 +166,7 @@ def extract(pages: DataFrame) -> DataFrame:
 
     @F.pandas_udf("string")
     def vote(htmls: pd.Series) -> pd.Series:
-        best = (best_container(read_blocks(page)) for page in htmls)
+        best = (main_container(read_blocks(page)) for page in htmls)
         return pd.Series([b and b.rpartition(" ")[0] for b in best], dtype=object)
 
     votes = pages.select(host.alias("site"), vote("html").alias("path")).where("path is not null").groupBy("site", "path").count()
