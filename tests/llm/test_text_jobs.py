@@ -229,6 +229,12 @@ def test_language_model_sums_to_one_and_scores_by_the_back_off_rule(spark, docum
     assert rows[3]["n_tokens"] == 1 and rows[0]["n_known"] == 5 and rows[0]["score"] < 0
 
 
+def test_language_model_uses_two_words_of_context(documents):
+    model = language_model.train(language_model.token_runs(documents(["a x b", "c x d"] * 10).select("text")))
+    got = {r["doc_id"]: r["score"] for r in language_model.score(documents(["a x b", "a x d"]).select("doc_id", "text"), model).collect()}
+    assert got[0] > got[1] + 0.5
+
+
 def test_licenses_are_found_wherever_they_stand(documents):
     texts = [f"{words(k, k)} {t} {words(k + 1, 9)}" for k, (_, t) in enumerate(licenses.TEMPLATES * 6)]
     found = {(r["doc_id"], r["license"]) for r in licenses.find_licenses(documents(texts + ODD)).collect()}
