@@ -33,8 +33,8 @@ from tunestack.llm.common import read_documents, stored
 
 # How public byte-level vocabularies cut texts into words.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-BLOCK_WORDS = 2_000_000
-BLOCK_TOKENS = 4_000_000
+BLOCK_WORDS = 500_000
+BLOCK_TOKENS = 500_000
 LONG_WORD = 60
 
 # ``start`` holds (word, place, token), places ascending over all words.  Each round merges one pair of every word.
@@ -89,28 +89,39 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+def database() -> duckdb.DuckDBPyConnection:
+    return duckdb.connect(config={"threads": 1, "memory_limit": "400MB"})
+
+
 @functools.lru_cache(1)
-def vocabulary(path: str) -> tuple[dict[bytes, int], duckdb.DuckDBPyConnection]:
-    """The ranks, and a database with the tables ``merges`` and ``vocabulary``; one for each Python process."""
+def merges(path: str) -> tuple[dict[bytes, int], duckdb.DuckDBPyConnection]:
+    """The ranks, and a database with the table ``merges``; one for each Python process."""
     ranks = read_ranks(path)
-    merges = pd.DataFrame([(ranks[t[:k]] << 32 | ranks[t[k:]], rank) for t, rank in ranks.items()
-                           for k in range(1, len(t)) if t[:k] in ranks and t[k:] in ranks], columns=["pair", "merged"])
-    # Text columns hold no bytes, so each byte is the character of its number.
-    pieces = pd.DataFrame([(rank, token.decode("latin-1")) for token, rank in ranks.items()], columns=["token", "piece"])
-    db = duckdb.connect(config={"threads": 1, "memory_limit": "800MB"})
+    pairs = pd.DataFrame([(ranks[t[:k]] << 32 | ranks[t[k:]], rank) for t, rank in ranks.items()
+                          for k in range(1, len(t)) if t[:k] in ranks and t[k:] in ranks], columns=["pair", "merged"])
+    db = database()
     db.execute("""
-        CREATE TABLE vocabulary AS SELECT token::INT AS token, piece FROM pieces;
         CREATE TABLE merges AS
         SELECT pair, merged::INT AS merged, merged NOT IN (
-            SELECT pair >> 32 FROM merges WHERE merged < pair >> 32
-            UNION ALL SELECT pair & 4294967295 FROM merges WHERE merged < pair & 4294967295) AS steady
-        FROM merges""")
+            SELECT pair >> 32 FROM pairs WHERE merged < pair >> 32
+            UNION ALL SELECT pair & 4294967295 FROM pairs WHERE merged < pair & 4294967295) AS steady
+        FROM pairs""")
     return ranks, db
 
 
+@functools.lru_cache(1)
+def vocabulary(path: str) -> duckdb.DuckDBPyConnection:
+    """A database with the table ``vocabulary``; one for each Python process."""
+    # Text columns hold no bytes, so each byte is the character of its number.
+    pieces = pd.DataFrame([(rank, token.decode("latin-1")) for token, rank in read_ranks(path).items()], columns=["token", "piece"])
+    db = database()
+    db.execute("CREATE TABLE vocabulary AS SELECT token::INT AS token, piece FROM pieces")
+    return db
+
+
 def word_ids(words: list[str], path: str, long_word: int = LONG_WORD) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all ``words`` in a row, and how many each word has."""
-    ranks, db = vocabulary(path)
+    ranks, db = merges(path)
     data = [w.encode() for w in words]
     sizes = np.array([len(b) for b in data], np.int64)
     whole = np.array([ranks.get(b, -1) for b in data], np.int32)
@@ -193,7 +204,7 @@ def decode(rows: DataFrame, path: str, key: str = "doc_id") -> DataFrame:
     An id that the vocabulary lacks has no bytes.
     """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        db = vocabulary(path)[1]
+        db = vocabulary(path)
         for batch in batches:
             texts = np.repeat(np.arange(len(batch)), [len(ids) // 4 for ids in batch["ids"]])
             ids = np.frombuffer(b"".join(batch["ids"]), "<u4")
