@@ -28,6 +28,9 @@ from tunestack.sources import tables
 
 FACT_COLUMNS = ["start_time", "user_id", "level", "song_id", "artist_id",
                 "session_id", "location", "user_agent"]
+# What a play is resolved and stored by.
+PLAY_COLUMNS = ["ts", "userId", "level", "sessionId", "itemInSession", "location", "userAgent", "artist", "song", "length"]
+FACT_ORDER = ["start_time", "sessionId", "itemInSession", *FACT_COLUMNS[1:]]
 
 
 # ------------------------------------------------------------------ dimensions
@@ -112,23 +115,21 @@ def catalog_from_records(song_records: DataFrame) -> DataFrame:
     return build_catalog(build_songs(song_records), build_artists(song_records))
 
 
+def fact_rows(resolved: DataFrame, *others: str) -> DataFrame:
+    """Resolved plays under the fact's column names, with the columns that order them and ``others``."""
+    return resolved.select(
+        *others, F.col("ts").alias("start_time"), F.col("userId").alias("user_id"), "level",
+        "song_id", "artist_id", F.col("sessionId").cast("string").alias("session_id"),
+        "location", F.col("userAgent").alias("user_agent"), "sessionId", "itemInSession")
+
+
 def build_songplays(events: DataFrame, song_records: DataFrame, with_ids: bool = True,
                     start: int = 1) -> DataFrame:
     """The fact table: one row per play, resolved by exact match, ids 1.. in event order."""
-    resolved = resolve_exact(
-        plays(events).select("ts", "userId", "level", "sessionId", "itemInSession",
-                             "location", "userAgent", "artist", "song", "length"),
-        catalog_from_records(song_records))
-    fact = resolved.select(
-        F.col("ts").alias("start_time"), F.col("userId").alias("user_id"), "level",
-        "song_id", "artist_id", F.col("sessionId").cast("string").alias("session_id"),
-        "location", F.col("userAgent").alias("user_agent"),
-        "sessionId", "itemInSession")
+    fact = fact_rows(resolve_exact(plays(events).select(*PLAY_COLUMNS), catalog_from_records(song_records)))
     if not with_ids:
         return fact.select(*FACT_COLUMNS)
-    order = ["start_time", "sessionId", "itemInSession", *FACT_COLUMNS[1:]]
-    return with_dense_id(fact, order, "songplay_id", start=start).select(
-        "songplay_id", *FACT_COLUMNS)
+    return with_dense_id(fact, FACT_ORDER, "songplay_id", start=start).select("songplay_id", *FACT_COLUMNS)
 
 
 # ------------------------------------------------------------------- analyses

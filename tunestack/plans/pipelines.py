@@ -75,15 +75,8 @@ def load_incremental_star(spark: SparkSession, song_records: DataFrame, events:
 
 
 def _fact_from_catalog(events: DataFrame, catalog: DataFrame, start) -> DataFrame:
-    resolved = incremental.resolve_exact(
-        plays(events).select("ts", "userId", "level", "sessionId", "itemInSession",
-                             "location", "userAgent", "artist", "song", "length"), catalog)
-    fact = resolved.select(
-        F.col("ts").alias("start_time"), F.col("userId").alias("user_id"), "level",
-        "song_id", "artist_id", F.col("sessionId").cast("string").alias("session_id"),
-        "location", F.col("userAgent").alias("user_agent"), "sessionId", "itemInSession")
-    order = ["start_time", "sessionId", "itemInSession", *incremental.FACT_COLUMNS[1:]]
-    return with_dense_id(fact, order, "songplay_id", start=start).select(
+    fact = incremental.fact_rows(incremental.resolve_exact(plays(events).select(*incremental.PLAY_COLUMNS), catalog))
+    return with_dense_id(fact, incremental.FACT_ORDER, "songplay_id", start=start).select(
         "songplay_id", *incremental.FACT_COLUMNS)
 
 
@@ -191,14 +184,9 @@ def _load_days(spark, events, target, catalog_paths, days, max_id, users_path, f
                .where(F.col("batch").isin(days)))
     attempt = f"attempt={uuid.uuid4().hex[:8]}"
     # Facts of every pending date, numbered in one pass, stored by date.
-    resolved = incremental.resolve_with_matches(
-        pending.select("batch", "ts", "userId", "level", "sessionId", "itemInSession",
-                       "location", "userAgent", "artist", "song", "length"), best)
-    fact = resolved.select(
-        "batch", F.col("ts").alias("start_time"), F.col("userId").alias("user_id"), "level",
-        "song_id", "artist_id", F.col("sessionId").cast("string").alias("session_id"),
-        "location", F.col("userAgent").alias("user_agent"), "sessionId", "itemInSession")
-    order = ["batch", "start_time", "sessionId", "itemInSession", *incremental.FACT_COLUMNS[1:]]
+    fact = incremental.fact_rows(
+        incremental.resolve_with_matches(pending.select("batch", *incremental.PLAY_COLUMNS), best), "batch")
+    order = ["batch", *incremental.FACT_ORDER]
     numbered = with_dense_id(fact, order, "songplay_id", start=max_id + 1)
     fact_root = os.path.join(target, "songplays", attempt)
     (numbered.select("songplay_id", *incremental.FACT_COLUMNS, "batch")

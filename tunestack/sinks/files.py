@@ -50,7 +50,7 @@ def write_play_csv(df: DataFrame, path: str, single_file: bool = True,
     return path
 
 
-def read_play_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_play_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Read the flat play file back with its declared types."""
     return (spark.read.schema(PLAY_FILE)
             .options(header="true", quote='"', escape='"', encoding="UTF-8",

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tunestack.schemas import CSV_RECORD, LOG_RECORD, SONG_RECORD
+from tunestack.schemas import CSV_RECORD, LOG_RECORD, SONG_RECORD, SONG_RECORDS
 
 
 def _relative(anchor: str) -> Column:
@@ -28,11 +28,20 @@ def discover_files(spark: SparkSession, root: str, pattern: str = "*.json") -> D
 
 
 def read_song_json(spark: SparkSession, root: str) -> DataFrame:
-    """Song files (one JSON record each) under ``root``, with ``source_file``."""
-    return (spark.read.schema(SONG_RECORD)
+    """Song files (JSON records, usually one each) under ``root``, with ``source_file``.
+
+    That is the file's path, unless the record itself names the file it comes from.
+    """
+    return (spark.read.schema(SONG_RECORDS)
             .options(recursiveFileLookup="true", pathGlobFilter="*.json", mode="FAILFAST")
             .json(root)
-            .select(_relative("song_data").alias("source_file"), *SONG_RECORD.fieldNames()))
+            .select(F.coalesce("source_file", _relative("song_data")).alias("source_file"), *SONG_RECORD.fieldNames()))
+
+
+def read_log_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The lines of all log files under ``root`` as text, unparsed, with their ``file_path``."""
+    return (spark.read.options(recursiveFileLookup="true", pathGlobFilter="*.json", lineSep="\n").text(root)
+            .select(_relative("log_data").alias("file_path"), "value"))
 
 
 def read_log_json(spark: SparkSession, root: str, mode: str = "FAILFAST") -> DataFrame:
@@ -60,9 +69,12 @@ def stage_json_paths(spark: SparkSession, root: str, paths: dict[str, str],
                      schema: StructType) -> DataFrame:
     """Bulk-load JSON lines, filling each column from its JSON path, cast to ``schema``.
 
-    ``paths`` maps column names to JSON paths such as ``$.userId``.
+    ``paths`` maps column names to JSON paths such as ``$.userId``.  A line that
+    is cut or otherwise not JSON raises an error; empty lines are skipped.
     """
-    lines = spark.read.options(recursiveFileLookup="true", pathGlobFilter="*.json").text(root)
+    lines = spark.read.options(recursiveFileLookup="true", pathGlobFilter="*.json").text(root).where(F.trim("value") != "")
+    # The text is taken from the parsed value, so that no line escapes the parser.
+    lines = lines.select(F.to_json(F.parse_json("value")).alias("value"))
     return lines.select(*[
         F.get_json_object("value", paths[f.name]).cast(f.dataType).alias(f.name)
         for f in schema.fields])

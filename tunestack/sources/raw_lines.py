@@ -82,14 +82,20 @@ def quarantine(lines: DataFrame) -> DataFrame:
             .select("file_path", "line_no", "reason", "value"))
 
 
+def _typed_fields() -> list[Column]:
+    return [F.try_variant_get("__v", f"$.{name}", dtype.simpleString()).alias(name) for name, dtype in LOG_FIELDS]
+
+
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """Every line with its ``reason``: typed fields for a good one, its text in ``value`` for a bad one."""
+    others = [c for c in lines.columns if c != "value"]
+    return classify_lines(lines).select(
+        *others, "reason", F.when(F.col("reason").isNotNull(), F.col("value")).alias("value"), *_typed_fields())
+
+
 def stage_lines(lines: DataFrame) -> DataFrame:
     """Good lines typed by key name, ``event_id`` 0.. by (file_path, line_no)."""
-    good = classify_lines(lines).where(F.col("reason").isNull())
-    v = F.col("__v")
-    typed = good.select(
-        "file_path", "line_no",
-        *[F.try_variant_get(v, f"$.{name}", dtype.simpleString()).alias(name)
-          for name, dtype in LOG_FIELDS])
+    typed = classify_lines(lines).where(F.col("reason").isNull()).select("file_path", "line_no", *_typed_fields())
     staged = with_dense_id(typed, ["file_path", "line_no"], "event_id")
     return staged.select("event_id", *LOG_FIELD_NAMES)
 
