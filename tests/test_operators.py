@@ -197,3 +197,23 @@ def test_key_checks_find_planted_faults(spark):
     assert rows(orphan_keys(plays, "user_id", users, "user_id")) == [("user_id", "9", 2)]
     assert rows(null_counts(users, ["user_id", "name"], "star", "users")) == [
         ("star", "users", "name", 1), ("star", "users", "user_id", 1)]
+
+
+def test_running_sum_over_many_partitions(spark):
+    from tunestack.operators.sequence import with_running_sum
+    rows = [(k, (k * 7919) % 13 - 6 if k % 5 else None) for k in range(500)]
+    got = with_running_sum(spark.createDataFrame(rows, "at long, v long"), ["at"], ["v"], partitions=7).collect()
+    want, total = {}, 0
+    for at, v in rows:
+        total += v or 0
+        want[at] = total
+    assert {r["at"]: r["sum_v"] for r in got} == want
+
+
+def test_shares_sum_to_the_pool(spark):
+    from tunestack.plans.royalties import share_out
+    counts = [("2026-01-01", f"A{k}", k % 3 + 1) for k in range(7)] + [("2026-02-01", "A1", 10 ** 11), ("2026-02-01", "A2", 1)]
+    got = share_out(spark.createDataFrame(counts, "month string, artist_id string, plays long"), 100).collect()
+    assert {(r["month"], r["artist_id"]): r["cents"] for r in got} == {
+        ("2026-01-01", "A0"): 8, ("2026-01-01", "A1"): 15, ("2026-01-01", "A2"): 23, ("2026-01-01", "A3"): 8,
+        ("2026-01-01", "A4"): 15, ("2026-01-01", "A5"): 23, ("2026-01-01", "A6"): 8, ("2026-02-01", "A1"): 100, ("2026-02-01", "A2"): 0}

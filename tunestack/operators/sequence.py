@@ -68,3 +68,26 @@ def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str],
         *[F.when(F.col("__pos") == 1, F.col(f"__carry.{v}"))
            .otherwise(F.col(prefix + v)).alias(prefix + v) for v in values])
     return out
+
+
+def with_running_sum(df: DataFrame, order: Sequence, values: Sequence[str], prefix: str = "sum_",
+                     partitions: int | None = None) -> DataFrame:
+    """Add ``prefix + v``: the sum of ``v`` over all rows up to this one in ``order``.
+
+    Rows are range-partitioned on the order, and each partition starts from the
+    sum of those before it, of which there is one row for each partition.  So no
+    task has more than its range, and a single long sequence is spread out too.
+    ``order`` must be total.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sort_cols = [_asc(c) for c in order]
+    checkpoint_root(spark)
+    sliced = (df.repartitionByRange(n, *sort_cols).sortWithinPartitions(*sort_cols).checkpoint(eager=True)
+              .withColumn(_PID, F.spark_partition_id()))
+    earlier = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
+    before = sliced.groupBy(_PID).agg(*[F.sum(v).alias(v) for v in values]).select(
+        _PID, *[F.coalesce(F.sum(v).over(earlier), F.lit(0)).alias(f"__before_{v}") for v in values])
+    within = Window.partitionBy(_PID).orderBy(*sort_cols).rowsBetween(Window.unboundedPreceding, 0)
+    return sliced.select("*", *[F.sum(v).over(within).alias(f"__within_{v}") for v in values]).join(F.broadcast(before), _PID).select(
+        *df.columns, *[(F.col(f"__before_{v}") + F.coalesce(f"__within_{v}", F.lit(0))).alias(prefix + v) for v in values])

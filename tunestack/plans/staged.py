@@ -104,15 +104,18 @@ def resolve_loose(play_rows: DataFrame, artists: DataFrame, songs: DataFrame) ->
     return joined.drop("__name", "__title")
 
 
-def build_songplays(events: DataFrame, artists: DataFrame, songs: DataFrame) -> DataFrame:
-    """Distinct loosely resolved play rows, ``songplay_id`` 0.. in full-row order."""
-    play_rows = plays(events).select("ts", "userId", "level", "sessionId", "location",
-                                     "userAgent", "artist", "song")
-    rows = resolve_loose(play_rows, artists, songs).select(
+def fact_rows(events: DataFrame, artists: DataFrame, songs: DataFrame) -> DataFrame:
+    """The fact without ids: distinct play rows with every loosely matching artist and song."""
+    play_rows = plays(events).select("ts", "userId", "level", "sessionId", "location", "userAgent", "artist", "song")
+    return resolve_loose(play_rows, artists, songs).select(
         F.col("ts").alias("start_time"), F.col("userId").alias("user_id"), "level",
         "song_id", "artist_id", F.col("sessionId").alias("session_id"), "location",
         F.col("userAgent").alias("user_agent")).distinct()
-    return with_dense_id(rows, STAGED_FACT_ORDER, "songplay_id").select(
+
+
+def build_songplays(events: DataFrame, artists: DataFrame, songs: DataFrame) -> DataFrame:
+    """The fact with ``songplay_id`` 0.. in full-row order."""
+    return with_dense_id(fact_rows(events, artists, songs), STAGED_FACT_ORDER, "songplay_id").select(
         "songplay_id", "start_time", "user_id", "level", "song_id", "artist_id",
         "session_id", "location", "user_agent")
 
