@@ -22,10 +22,12 @@ RUN = 3
 
 def text_runs(text: Column) -> Column:
     """The different runs of three consecutive characters (code points) of a text."""
-    letters = F.regexp_extract_all(text, F.lit("(?s)."), F.lit(0))
-    starts = F.sequence(F.lit(1), F.size(letters) - (RUN - 1))
-    runs = F.transform(starts, lambda k: F.concat(*[F.get(letters, k - 1 + i) for i in range(RUN)]))
-    return F.when(F.size(letters) >= RUN, F.array_distinct(runs))
+    def runs(letters: Column) -> Column:
+        starts = F.when(F.size(letters) >= RUN, F.sequence(F.lit(0), F.size(letters) - RUN))
+        return F.array_distinct(F.transform(starts, lambda k: F.concat(*[F.get(letters, k + i) for i in range(RUN)])))
+
+    # As an argument, the text is split once, not for each of its runs.
+    return F.transform(F.array(F.regexp_extract_all(text, F.lit("(?s)."), F.lit(0))), runs)[0]
 
 
 def build_index(lines: DataFrame) -> DataFrame:
