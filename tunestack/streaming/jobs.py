@@ -48,7 +48,7 @@ def csv_file_stream(spark: SparkSession, landing: str, files_per_batch: int = 1)
     """Rows of ``event_data/*.csv`` files under ``landing``, tagged with their file."""
     pattern = os.path.join(landing, "event_data", "*.csv")
     return (spark.readStream.schema(CSV_RECORD)
-            .options(header="true", escape='"', quote='"', encoding="UTF-8",
+            .options(header="true", escape='"', quote='"', encoding="UTF-8", mode="FAILFAST",
                      maxFilesPerTrigger=files_per_batch)
             .csv(pattern)
             .withColumn("source_file",
@@ -56,7 +56,17 @@ def csv_file_stream(spark: SparkSession, landing: str, files_per_batch: int = 1)
 
 
 def _start(writer, checkpoint: str) -> StreamingQuery:
-    return writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    """Start a query that ends with the files present now.
+
+    Its state lies in RocksDB, on disk, so it may outgrow an executor's memory.
+    """
+    conf, setting = SparkSession.active().conf, "spark.sql.streaming.stateStore.providerClass"
+    before = conf.get(setting)
+    conf.set(setting, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        return writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    finally:
+        conf.set(setting, before)
 
 
 # ------------------------------------------------------------------------ jobs
