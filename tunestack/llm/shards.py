@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tunestack.llm.common import read_documents, stored
 
-BUCKET_BYTES = 16 << 20
+BUCKET_BYTES = 64 << 20
 SEED = 20
 
 
@@ -41,7 +41,8 @@ def shuffled_shards(rows: DataFrame, shards: int, size: str = "text", bucket_byt
               .select("bucket", (F.sum("n").over(Window.orderBy("bucket")) - F.col("n")).alias("before")))
     place = F.col("before") + F.col("place")
     kept = [F.col("row")[c].alias(c) for c in rows.columns if c not in ("shard", "slot")]
-    return written.join(before, "bucket").select(
+    # One row for each bucket: 1.6 million for 100 TB.  Broadcast, so that the texts aren't shuffled once more.
+    return written.join(F.broadcast(before), "bucket").select(
         *kept, (place % shards).cast("int").alias("shard"), F.floor(place / shards).alias("slot"))
 
 
