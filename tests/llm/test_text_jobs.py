@@ -242,6 +242,15 @@ def test_licenses_are_found_wherever_they_stand(documents):
     assert len(found & want) >= 0.97 * len(want) and {d for d, _ in found} <= set(range(len(texts)))
 
 
+def test_short_templates_are_missed_by_chance_alone(documents):
+    # Made-up statements of five words, each in ten documents: none may be missed in all, and few in any.
+    made_up = [(f"L{k}", words(1000 + k, 5, of=10_000)) for k in range(60)]
+    docs = documents([f"{words(k, 3 + k % 17)} {text} {words(k + 7, 20)}" for k, (_, text) in enumerate(made_up * 10)])
+    found = {(r["doc_id"], r["license"]) for r in licenses.find_licenses(docs, made_up).collect()}
+    hits = found & {(k, name) for k, (name, _) in enumerate(made_up * 10)}
+    assert len(hits) >= 0.97 * 600 and {name for _, name in hits} == {name for name, _ in made_up}
+
+
 PAGE = """<html><head><title>T</title></head><body><div class="top-nav"><a href=/>Home</a></div>%s<!-- <p>no</p> -->
 <div class="post-%d"><h1>Head &amp; line</h1><p>First   <b>bold</b><br>text that is long enough to win.<p>Second &eacute;.
 <ul><li>one<li>two</ul><script>var a = "</p>";</script><form>Name</form><div class="comments">Nice!</div></div>

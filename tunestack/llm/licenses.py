@@ -44,7 +44,9 @@ def shingles(text: str) -> Column:
     # Hash the words once; a run is then a sum of three numbers.
     hashes = F.transform(words, lambda w: F.xxhash64(w) % (1 << 40))
     runs = F.arrays_zip(hashes.alias("a"), F.slice(hashes, 2, 1 << 30).alias("b"), F.slice(hashes, 3, 1 << 30).alias("c"))
-    return F.filter(F.transform(runs, lambda x: x["a"] * 1000003 + x["b"] * 10007 + x["c"]), lambda h: h.isNotNull())
+    sums = F.transform(runs, lambda x: x["a"] * 1000003 + x["b"] * 10007 + x["c"])
+    # Without their sign, since a negative hash would be the least in every order.
+    return F.filter(F.transform(sums, lambda h: h.bitwiseAND(F.lit((1 << 63) - 1))), lambda h: h.isNotNull())
 
 
 def _bands(runs: Column) -> Column:
