@@ -286,3 +286,16 @@ def test_empty_tables(documents, spark, job):
 def test_checksums_are_plain_crc32(documents):
     row = packing.place_of_pieces(documents([""])).first()
     assert row["ids_crc32"] == zlib.crc32(b"\0\0\0\0") and row["length"] == 1
+
+
+def test_many_near_copies_that_do_not_all_match_one(documents, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK", 64)  # so that frequent shingles need several blocks
+    rng = random.Random(3)
+    base, texts = words(5, 90, 10_000).split(), []
+    for _ in range(400):  # two copies are similar only if they have few changes together
+        copy = list(base)
+        for _ in range(rng.randrange(1, 5)):
+            copy[rng.randrange(90)] = f"new{rng.randrange(10_000)}"
+        texts.append(" ".join(copy))
+    got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in near_duplicates.with_components(documents(texts)).collect()}
+    assert got == brute_components(texts)
