@@ -299,3 +299,10 @@ def test_many_near_copies_that_do_not_all_match_one(documents, monkeypatch):
         texts.append(" ".join(copy))
     got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in near_duplicates.with_components(documents(texts)).collect()}
     assert got == brute_components(texts)
+
+
+def test_rules_keep_columns_named_like_their_own(documents):
+    docs = documents([words(k, 80) for k in range(5)]).selectExpr("*", "1 AS low", "2 AS high", "3 AS kept", "4 AS rules")
+    got = rules.keep_good(docs)
+    assert got.columns == docs.columns
+    assert {(r["low"], r["high"], r["kept"], r["rules"]) for r in got.collect()} == {(1, 2, 3, 4)}
