@@ -113,6 +113,40 @@ def fact_rows(events: DataFrame, artists: DataFrame, songs: DataFrame) -> DataFr
         F.col("userAgent").alias("user_agent")).distinct()
 
 
+def ids_by_names(dimension: DataFrame, key: str, name: str) -> DataFrame:
+    """One row per non-null id, with its ``names`` and a struct ``same`` of the ids that have exactly these.
+
+    ``same.id`` is the smallest of them, ``same.size`` their number.
+    """
+    named = dimension.where(F.col(key).isNotNull()).groupBy(key).agg(F.sort_array(F.collect_set(name)).alias("names"))
+    same = named.groupBy("names").agg(F.struct(F.min(key).alias("id"), F.count(F.lit(1)).alias("size")).alias("same"))
+    return named.join(same, "names").select(key, "names", "same")
+
+
+def _one_for_all(dimension: DataFrame, key: str, name: str) -> DataFrame:
+    """``name`` and, in place of ``key``, the struct ``same`` of each set of ids that it stands for."""
+    sets = ids_by_names(dimension, key, name).select("names", "same").distinct()
+    named = sets.select(F.explode("names").alias(name), F.col("same").alias(key))
+    without_id = dimension.where(F.col(key).isNull()).select(name, F.lit(None).cast(named.schema[key].dataType).alias(key))
+    return named.unionByName(without_id.distinct())
+
+
+def grouped_fact_rows(events: DataFrame, artists: DataFrame, songs: DataFrame) -> DataFrame:
+    """``fact_rows`` with one row for all songs of the same titles and all artists of the same name.
+
+    A title that many songs share multiplies the fact, but not these rows.  Each
+    stands for every pair of ``n_songs`` songs and ``n_artists`` artists, ``rows``
+    in all; ``song_id`` and ``artist_id`` are the smallest ids (see ``ids_by_names``).
+    Every row of the fact belongs to exactly one of them.
+    """
+    fact = fact_rows(events, _one_for_all(artists, "artist_id", "name"), _one_for_all(songs, "song_id", "title"))
+    size = {c: F.coalesce(F.col(c)["size"], F.lit(1)) for c in ("song_id", "artist_id")}
+    return fact.select(
+        "start_time", "user_id", "level", F.col("song_id.id").alias("song_id"), F.col("artist_id.id").alias("artist_id"),
+        "session_id", "location", "user_agent", size["song_id"].alias("n_songs"), size["artist_id"].alias("n_artists"),
+        (size["song_id"] * size["artist_id"]).alias("rows"))
+
+
 def build_songplays(events: DataFrame, artists: DataFrame, songs: DataFrame) -> DataFrame:
     """The fact with ``songplay_id`` 0.. in full-row order."""
     return with_dense_id(fact_rows(events, artists, songs), STAGED_FACT_ORDER, "songplay_id").select(
@@ -168,16 +202,13 @@ def staged_songplays(spark: SparkSession, root: str) -> DataFrame:
 def staged_plays_by_location_level(spark: SparkSession, root: str) -> DataFrame:
     """Staged fact rows per (location, level), paid first.
 
-    The ids do not change the count, so it is taken over the distinct resolved
-    rows without numbering them.
+    The ids do not change the count, so it is taken without numbering the rows,
+    and songs of one title are counted together.
     """
     records = tables.song_records(spark, root)
-    play_rows = plays(tables.log_events(spark, root)).select(
-        "ts", "userId", "level", "sessionId", "location", "userAgent", "artist", "song")
-    rows = resolve_loose(play_rows, build_artists(records), build_songs(records)).select(
-        "ts", "userId", "level", "song_id", "artist_id", "sessionId", "location",
-        "userAgent").distinct()
-    return (rows.groupBy("location", "level").agg(F.count("level").alias("plays"))
+    fact = grouped_fact_rows(tables.log_events(spark, root), build_artists(records), build_songs(records))
+    return (fact.groupBy("location", "level")
+            .agg(F.coalesce(F.sum(F.when(F.col("level").isNotNull(), F.col("rows"))), F.lit(0)).alias("plays"))
             .orderBy(F.col("level").desc_nulls_first(), F.col("location").asc_nulls_first()))
 
 
