@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.test_edge_cases import event, song
-from tunestack.plans import staged
+from tunestack.plans import audits, staged
 from tunestack.schemas import LOG_EVENTS, SONG_RECORDS
 
 PLAYS, SONGS, ARTISTS = 3_000, 20_000, 500
@@ -37,6 +37,10 @@ def test_counts_of_a_common_title(spark, one_title):
     assert [tuple(r) for r in counted] == [("Town, ST", "free", PLAYS * SONGS * ARTISTS)]
 
 
+def test_references_of_a_common_title(spark, one_title):
+    assert audits.foreign_key_check(spark, one_title).collect() == []
+
+
 def test_grouped_rows_stand_for_the_whole_fact(spark):
     records = spark.createDataFrame([
         song("1", "SO1", "Hello", "AR1", "Band", 1.0), song("2", "SO2", "Hello", "AR2", "Band", 2.0),
