@@ -45,6 +45,12 @@ def test_nulls_of_a_common_title(spark, one_title):
     assert {r.null_rows for r in audits.not_null_check(spark, one_title).collect()} == {0}
 
 
+def test_two_stars_with_a_common_title(spark, one_title):
+    differences = audits.star_reconciliation(spark, one_title)
+    assert differences.count() == PLAYS
+    assert differences.select("incremental_rows", "staged_rows", "shared_pairs").distinct().collect() == [(1, SONGS * ARTISTS, 0)]
+
+
 def test_grouped_rows_stand_for_the_whole_fact(spark):
     records = spark.createDataFrame([
         song("1", "SO1", "Hello", "AR1", "Band", 1.0), song("2", "SO2", "Hello", "AR2", "Band", 2.0),
