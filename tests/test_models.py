@@ -31,6 +31,11 @@ def test_churn_scores_rank_held_out_listeners(spark, medium):
     assert _auc(list(pos), list(neg)) >= 0.75
 
 
+def test_churn_scores_do_not_read_the_events_again(spark, small):
+    files = ml.churn_prediction(spark, small).inputFiles()
+    assert files and not any("log_events" in f for f in files)
+
+
 def test_churn_features_ignore_cancellation_pages(spark, small):
     events = tables.log_events(spark, small)
     feats = ml.churn_features(events)

@@ -21,6 +21,7 @@ from tunestack.functions.calendar import utc_date
 from tunestack.functions.events import distinct_events, is_play, known_user
 from tunestack.operators.keys import with_dense_id
 from tunestack.operators.ranking import top_k_per_group
+from tunestack.sinks.files import stored_table
 from tunestack.sources import tables
 
 # Pages whose visit counts describe engagement; the cancellation pages are
@@ -62,8 +63,12 @@ def churn_features(events: DataFrame) -> DataFrame:
 
 
 def churn_prediction(spark: SparkSession, root: str) -> DataFrame:
-    """Cancellation risk per listener; trained on listeners with an even numeric id."""
-    data = churn_features(tables.log_events(spark, root))
+    """Cancellation risk per listener; trained on listeners with an even numeric id.
+
+    The features are stored, one row per listener, so that scaling, training and
+    scoring don't each read and reduce all events again.
+    """
+    data = stored_table(churn_features(tables.log_events(spark, root)), "churn-features")
     feature_cols = [c for c in data.columns if c not in ("userId", "label")]
     data = data.withColumn("__train", (F.col("userId").try_cast("long") % 2) == 0)
     model = Pipeline(stages=[
