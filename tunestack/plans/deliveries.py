@@ -71,10 +71,11 @@ def merge_delivery(store: TableStore, song_records: DataFrame, events: DataFrame
         raise LoadValidationError("no play resolved to both a song and an artist")
     added["songplays"] = [*store.paths.get("songplays", []), written]
 
-    calendar = plays(events).select(F.col("ts").alias("start_time"), *calendar_parts(F.col("ts"), "monday"))
+    times = plays(events).select(F.col("ts").alias("start_time"))
     time_start = _next_id(store.read("time", INCREMENTAL_TIME), "time_id")
     added["time"] = [*store.paths.get("time", []),
-                     store.write(with_dense_id(calendar, ["start_time"], "time_id", start=time_start), "time")]
+                     store.write(with_dense_id(times, ["start_time"], "time_id", start=time_start)
+                                 .select("*", *calendar_parts(F.col("start_time"), "monday")), "time")]
     listeners = plays(events).where(known_user()).select(
         F.col("userId").alias("user_id"), F.col("firstName").alias("first_name"), F.col("lastName").alias("last_name"),
         "gender", "level", *EVENT_ORDER)
@@ -111,10 +112,16 @@ def backfill_songs(store: TableStore) -> DataFrame:
     # Plays equal in all that the fact shows take their songs in order of id.
     shown = [c for c in FACT_COLUMNS if c not in ("song_id", "artist_id")] + ["delivery", "itemInSession"]
     alike = Window.partitionBy(*shown)
-    nth = found.select("songplay_id", *shown, F.row_number().over(alike.orderBy("songplay_id")).alias("nth"))
-    songs = found.select(*shown, "song_id", "artist_id", *PLAYED, F.row_number().over(alike.orderBy("song_id", "artist_id", *PLAYED)).alias("nth"))
-    same = [nth[c].eqNullSafe(songs[c]) for c in [*shown, "nth"]]
-    corrected = stored_table(nth.join(songs, same).select("songplay_id", *[nth[c] for c in shown], "song_id", "artist_id", *PLAYED)
+    placed = found.select("songplay_id", *shown, "song_id", "artist_id", *PLAYED,
+                          F.row_number().over(alike.orderBy("songplay_id")).alias("nth"),
+                          F.row_number().over(alike.orderBy("song_id", "artist_id", *PLAYED, "songplay_id")).alias("place"))
+    # Nearly all plays are alone or in order and keep what they found; only the others are joined with their songs.
+    columns = ["songplay_id", *shown, "song_id", "artist_id", *PLAYED]
+    moved = placed.where("nth <> place")
+    ids, songs = moved.select("songplay_id", *shown, "nth"), moved.select(*shown, "song_id", "artist_id", *PLAYED, F.col("place").alias("nth"))
+    same = [ids[c].eqNullSafe(songs[c]) for c in [*shown, "nth"]]
+    exchanged = ids.join(songs, same).select("songplay_id", *[ids[c] for c in shown], "song_id", "artist_id", *PLAYED)
+    corrected = stored_table(placed.where("nth = place").select(*columns).unionByName(exchanged)
                              .where(F.col("song_id").isNotNull()), "corrected-plays")
     new = corrected.select("songplay_id", F.struct("song_id", "artist_id", *PLAYED).alias("new"))
 
