@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tunestack.operators.graph import pagerank
-from tunestack.plans import ml
+from tunestack.plans import graph, ml
 from tunestack.schemas import LOG_FIELD_NAMES
 from tunestack.sinks.files import write_table
 from tunestack.sources.raw_lines import classify_lines
@@ -51,3 +51,15 @@ def test_event_a_week_late_passes_once(spark, tmp_path):
         os.utime(path, (1000 + day, 1000 + day))
     jobs.run(jobs.dedup_events(jobs.log_file_stream(spark, str(tmp_path / "in")), str(tmp_path / "out"), str(tmp_path / "state")))
     assert sorted(r["ts"] for r in spark.read.parquet(str(tmp_path / "out")).collect()) == [5, 10, 8 * 86400_000]
+
+
+def test_song_ranking_reads_stored_transitions(spark, small, monkeypatch):
+    read = []
+
+    def rank(nodes, edges, **_):
+        read.extend(edges.inputFiles())
+        return nodes.withColumn("rank", F.lit(1.0))
+
+    monkeypatch.setattr(graph, "pagerank", rank)
+    graph.song_transition_rank(spark, small)
+    assert read and not any("log_events" in f for f in read)
