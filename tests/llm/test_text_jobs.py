@@ -235,6 +235,19 @@ def test_language_model_uses_two_words_of_context(documents):
     assert got[0] > got[1] + 0.5
 
 
+def test_language_model_backs_off_only_runs_it_has_not_read(documents):
+    read = ["a x b", "c x d", "A\tx  d", "", None] * 4
+    docs = documents([*read, "a x e", "d c", " "]).select("doc_id", "text")
+    hashed = language_model.stored_words(docs)
+    unread = F.col("doc_id") >= len(read)
+    model = language_model.train(language_model.runs_of(hashed.where(~unread).select("words")))
+    got = {r["doc_id"]: r for r in language_model.score_hashed(hashed, model, unread).collect()}
+    want = {r["doc_id"]: r for r in language_model.score(docs, model).collect()}
+    assert len(got) == len(want) == len(read) + 3
+    assert all(got[k][c] == pytest.approx(want[k][c]) for k in want for c in want[k].asDict())
+    assert (got[len(read)]["n_tokens"], got[len(read)]["n_known"]) == (4, 3) and got[3]["n_tokens"] == 1
+
+
 def test_licenses_are_found_wherever_they_stand(documents):
     texts = [f"{words(k, k)} {t} {words(k + 1, 9)}" for k, (_, t) in enumerate(licenses.TEMPLATES * 6)]
     found = {(r["doc_id"], r["license"]) for r in licenses.find_licenses(documents(texts + ODD)).collect()}
