@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+from tunestack.streaming import jobs
 from tunestack.streaming.versioned import DeltaTable, added, keep_first_update, last_wins
 
 SCHEMA = "k string, name string, level string"
@@ -43,3 +44,32 @@ def test_merge_rules_and_compaction(spark):
     counts.compact()
     counts.commit(2, spark.createDataFrame([("y", 4)], "k string, n long"))
     assert sorted(tuple(r) for r in counts.current().collect()) == [("x", 5), ("y", 5)]
+
+
+def test_rows_of_one_batch_follow_the_order_of_their_files(spark):
+    schema = f"{SCHEMA}, __file string"
+    rows = spark.createDataFrame([("a", "Ann", "paid", "f2"), ("a", "Anna", "free", "f1"), ("b", "Bo", "free", "f2")], schema)
+    users, last = _table(spark, keep_first_update(["k"], ["level"])), _table(spark, last_wins(["k"]))
+    for t in (users, last):
+        t.commit(0, rows)
+        t.compact()
+    assert sorted(tuple(r) for r in users.current().collect()) == [("a", "Anna", "paid"), ("b", "Bo", "free")]
+    assert sorted(tuple(r) for r in last.current().collect()) == [("a", "Ann", "paid"), ("b", "Bo", "free")]
+
+
+def test_a_backlog_of_small_files_takes_few_batches(spark, tmp_path, monkeypatch):
+    folder = tmp_path / "log_data" / "2018" / "11"
+    folder.mkdir(parents=True)
+    for day in range(1, 10):
+        # Plays made up for the test: the level changes with each file.
+        (folder / f"2018-11-0{day}-events.json").write_text(
+            f'{{"page": "NextSong", "userId": "7", "firstName": "N{day}", "level": "l{day}", "location": "X", "ts": {day}}}\n')
+    for limit, batches in ((jobs.BATCH_BYTES, 1), (1, 9)):
+        monkeypatch.setattr(jobs, "BATCH_BYTES", limit)
+        base = str(tmp_path / f"limit-{limit}")
+        users, counts = jobs.users_table(spark, base + "/users"), jobs.location_level_table(spark, base + "/counts")
+        jobs.run(jobs.upsert_users(jobs.log_file_stream(spark, str(tmp_path)), users, base + "/users-progress"))
+        jobs.run(jobs.running_plays_by_location_level(jobs.log_file_stream(spark, str(tmp_path)), counts, base + "/counts-progress"))
+        assert users.last_batch() + 1 == batches
+        assert [tuple(r) for r in users.current().select("user_id", "first_name", "level").collect()] == [("7", "N1", "l9")]
+        assert sorted(tuple(r) for r in counts.current().collect()) == [("X", f"l{day}", 1) for day in range(1, 10)]

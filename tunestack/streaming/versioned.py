@@ -2,8 +2,9 @@
 
 A micro-batch writes only its own rows (already reduced to one row per key)
 as a delta folder, then appends one record naming it to the table's commit
-log.  The table is the merge of all committed deltas under the table's key
-rule, ordered by batch id -- last row wins, first-seen columns kept, or
+log.  A batch of several files may have rows for each file, named in ``FILE``.
+The table is the merge of all committed deltas under the table's key
+rule, ordered by batch id and file name -- last row wins, first-seen columns kept, or
 counts added -- so a batch costs work in proportion to the batch, not to the
 table.  ``compact`` folds the deltas into one snapshot that later reads start
 from.  A batch whose id is already logged is skipped: when a restarted query
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 _LOG = StructType([StructField("batch_id", LongType()), StructField("path", StringType())])
-BATCH = "__batch_id"
+BATCH, FILE = "__batch_id", "__file"
 _SNAPSHOT = "-snapshot"
 
 # A merge takes every committed row tagged with ``BATCH`` and returns the table.
@@ -32,6 +33,7 @@ Merge = Callable[[DataFrame], DataFrame]
 class DeltaTable:
     def __init__(self, spark: SparkSession, path: str, schema: StructType, merge: Merge):
         self.spark, self.path, self.schema, self.merge = spark, path, schema, merge
+        self.stored = StructType([*schema.fields, StructField(FILE, StringType())])
         self.log_path = os.path.join(path, "_commits")
         self._entries: list | None = None
 
@@ -53,10 +55,10 @@ class DeltaTable:
         # A snapshot sorts after the delta of the same batch it folds in.
         entries = sorted(self._log(), key=lambda e: (e.batch_id, e.path.endswith(_SNAPSHOT)))
         start = max((i for i, e in enumerate(entries) if e.path.endswith(_SNAPSHOT)), default=0)
-        frames = [self.spark.read.schema(self.schema).parquet(e.path)
+        frames = [self.spark.read.schema(self.stored).parquet(e.path)
                   .withColumn(BATCH, F.lit(e.batch_id)) for e in entries[start:]]
         if not frames:
-            return (self.spark.createDataFrame([], self.schema)
+            return (self.spark.createDataFrame([], self.stored)
                     .withColumn(BATCH, F.lit(0).cast("long")))
         out = frames[0]
         for frame in frames[1:]:
@@ -68,7 +70,8 @@ class DeltaTable:
 
     def _append(self, batch_id: int, df: DataFrame, suffix: str) -> None:
         folder = os.path.join(self.path, f"batch={batch_id}-{uuid.uuid4().hex[:8]}{suffix}")
-        df.select(*self.schema.fieldNames()).write.parquet(folder)
+        file = F.col(FILE) if FILE in df.columns else F.lit(None).cast("string").alias(FILE)
+        df.select(*self.schema.fieldNames(), file).write.parquet(folder)
         self.spark.createDataFrame([(batch_id, folder)], _LOG).coalesce(1) \
             .write.mode("append").parquet(self.log_path)
         self._entries = [*self._log(), Row(batch_id=batch_id, path=folder)]
@@ -92,20 +95,20 @@ class DeltaTable:
 
 
 def last_wins(keys: list[str]) -> Merge:
-    """The latest batch's row per key."""
+    """The row of the latest batch and file per key."""
     from tunestack.operators.merge import last_per_key
 
     def merge(rows: DataFrame) -> DataFrame:
-        return last_per_key(rows, keys, [BATCH])
+        return last_per_key(rows, keys, [BATCH, FILE])
     return merge
 
 
 def keep_first_update(keys: list[str], update: list[str]) -> Merge:
-    """First batch's values per key, except ``update`` columns from the latest batch."""
+    """Values of the first batch and file per key, except ``update`` columns from the latest."""
     from tunestack.operators.merge import upsert_columns
 
     def merge(rows: DataFrame) -> DataFrame:
-        return upsert_columns(rows, keys, [BATCH], update)
+        return upsert_columns(rows, keys, [BATCH, FILE], update)
     return merge
 
 
