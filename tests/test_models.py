@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -66,6 +68,21 @@ def test_recommendations_are_unplayed_and_beat_chance(spark, medium):
     assert hits > 2 * chance
 
 
+def test_best_unplayed_songs_of_a_block():
+    # Factors made up for the test; whole numbers, so that many scores tie.
+    rng = np.random.default_rng(3)
+    users, songs = {u: rng.integers(0, 3, 4) for u in range(2, 40, 3)}, {i: rng.integers(0, 3, 4) for i in range(1, 90, 2)}
+    played = {(u, i) for u in users for i in songs if rng.random() < 0.3 or u == 5}
+    rows = ([(u, -1, f.astype("f4")) for u, f in users.items()] + [(-1, i, f.astype("f4")) for i, f in songs.items()]
+            + [(u, i, None) for u, i in played])
+    block = pd.DataFrame(rows, columns=["u", "i", "features"]).sample(frac=1, random_state=1)
+    for k in (3, len(songs) + 5):
+        got = ml._best_unplayed(k, at_once=4)(block)
+        for u, f in users.items():
+            want = sorted((-int(f @ g), i) for i, g in songs.items() if (u, i) not in played)[:k]
+            assert [(-s, i) for s, i in zip(got[got.u == u].score, got[got.u == u].i)] == want
+
+
 def test_play_counts_use_known_listeners_only(spark, small):
     events = tables.log_events(spark, small)
     counts = ml.play_counts(events)

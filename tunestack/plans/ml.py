@@ -7,8 +7,10 @@ recommender an implicit-feedback ALS factorization.
 
 from __future__ import annotations
 
-from functools import reduce
+import math
 
+import numpy as np
+import pandas as pd
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
@@ -89,15 +91,41 @@ def play_counts(events: DataFrame) -> DataFrame:
             .groupBy("userId", "artist", "song").agg(F.count(F.lit(1)).alias("plays")))
 
 
+def _best_unplayed(k: int, at_once: int = 256):
+    """For one block of listeners and one of songs, the ``k`` best songs that each listener has not played."""
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        users = pdf[pdf["i"] < 0].sort_values("u")
+        songs = pdf[pdf["u"] < 0].sort_values("i")
+        played = pdf[(pdf["u"] >= 0) & (pdf["i"] >= 0)].sort_values("u")
+        if users.empty or songs.empty:
+            return pd.DataFrame({"u": [], "i": [], "score": []})
+        ids, items = users["u"].to_numpy(), songs["i"].to_numpy()
+        listeners, factors = np.stack(users["features"]), np.stack(songs["features"]).T
+        rows, columns = np.searchsorted(ids, played["u"]), np.searchsorted(items, played["i"])
+        found = []
+        for start in range(0, len(ids), at_once):
+            scores = listeners[start:start + at_once] @ factors
+            low, high = np.searchsorted(rows, [start, start + at_once])
+            scores[rows[low:high] - start, columns[low:high]] = -np.inf
+            # All songs as good as the k-th, so that ties at the end are seen.
+            least = np.partition(scores, -k, axis=1)[:, -k] if k < len(items) else np.full(len(scores), -np.inf)
+            for row, (line, bound) in enumerate(zip(scores, least)):
+                good = np.flatnonzero((line >= bound) & (line > -np.inf))
+                good = good[np.argsort(-line[good], kind="stable")[:k]]
+                found.append(pd.DataFrame({"u": ids[start + row], "i": items[good], "score": line[good]}))
+        return pd.concat(found)
+    return run
+
+
 def recommend_unplayed(feedback: DataFrame, k: int = 10, rank: int = 16,
-                       reg: float = 0.1, alpha: float = 10.0, seed: int = 7) -> DataFrame:
+                       reg: float = 0.1, alpha: float = 10.0, seed: int = 7,
+                       users_per_block: int = 5_000, songs_per_block: int = 20_000) -> DataFrame:
     """Top ``k`` unplayed songs per listener from an implicit ALS model.
 
-    ``feedback(userId, artist, song, plays)``.  ALS scores every listener
-    against every song in blocked matrix products and keeps a bounded top list
-    per listener.  Listeners are asked for in classes by the number of songs they
-    played, each for ``k`` plus the most of its class: that leaves ``k`` unplayed
-    songs for everyone, and a heavy listener lengthens no other's list.
+    ``feedback(userId, artist, song, plays)``.  Every listener is scored against
+    every song.  Each task multiplies the factors of one block of listeners and one
+    of songs, leaves out what was played, and keeps ``k`` songs a listener, however
+    many the listener has played.
     """
     users = with_dense_id(feedback.select("userId").distinct(), ["userId"], "u")
     songs = with_dense_id(feedback.select("artist", "song").distinct(), ["artist", "song"], "i")
@@ -107,14 +135,17 @@ def recommend_unplayed(feedback: DataFrame, k: int = 10, rank: int = 16,
     model = ALS(userCol="u", itemCol="i", ratingCol="plays", implicitPrefs=True, rank=rank,
                 regParam=reg, alpha=alpha, seed=seed, coldStartStrategy="drop",
                 nonnegative=False, maxIter=10).fit(ratings)
-    played = ratings.groupBy("u").count().withColumn("class", F.floor(F.log2("count")))
-    classes = played.groupBy("class").agg(F.max("count").alias("most")).collect()
-    lists = [model.recommendForUserSubset(played.where(F.col("class") == c["class"]).select("u"), k + c["most"])
-             for c in classes] or [model.recommendForAllUsers(k)]
-    recs = (reduce(DataFrame.union, lists)
-            .select("u", F.posexplode("recommendations").alias("__pos", "r"))
-            .select("u", F.col("r.i").alias("i"), F.col("r.rating").alias("score")))
-    unplayed = recs.join(ratings.select("u", "i"), ["u", "i"], "left_anti")
+    user_blocks = max(1, math.ceil(model.userFactors.count() / users_per_block))
+    song_blocks = max(1, math.ceil(model.itemFactors.count() / songs_per_block))
+    user_block, song_block = F.pmod("u", F.lit(user_blocks)).alias("ub"), F.pmod("i", F.lit(song_blocks)).alias("ib")
+    every = lambda blocks: F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    none = F.lit(-1)
+    dealt = (model.userFactors.select(F.col("id").alias("u"), none.alias("i"), "features")
+             .select("u", "i", "features", user_block, every(song_blocks).alias("ib"))
+             .unionByName(model.itemFactors.select(none.alias("u"), F.col("id").alias("i"), "features")
+                          .select("u", "i", "features", every(user_blocks).alias("ub"), song_block))
+             .unionByName(ratings.select("u", "i", F.lit(None).cast("array<float>").alias("features"), user_block, song_block)))
+    unplayed = dealt.groupBy("ub", "ib").applyInPandas(_best_unplayed(k), "u int, i int, score float")
     best = top_k_per_group(unplayed, ["u"], [F.desc("score"), F.asc("i")], k)
     return (best.join(users, "u").join(songs, "i")
             .select(F.col("userId").alias("user_id"), "rank", "artist", "song", "score"))
