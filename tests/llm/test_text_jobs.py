@@ -212,6 +212,24 @@ def test_rules_reject_broken_text_that_is_a_third_of_all(documents, broken):
     assert {r["doc_id"] for r in rules.keep_good(docs).collect()} == set(range(60))
 
 
+def test_rules_reject_shuffled_words(documents):
+    # Made up for the test: each word is followed by one of three; the last ten texts have their words shuffled.
+    def text(seed):
+        rng, at = random.Random(seed), seed
+        return [f"w{(at := (7 * at + rng.randrange(3)) % 300)}" for _ in range(200)]
+    texts = [text(k) for k in range(100)]
+    for k in range(90, 100):
+        random.Random(k).shuffle(texts[k])
+    assert {r["doc_id"] for r in rules.keep_good(documents([" ".join(t) for t in texts])).collect()} == set(range(90))
+
+
+def test_pair_model_is_a_distribution():
+    codes, n = np.unique(rules.pair_codes(b"a b a c d a b b".split(), {b"a": 2, b"b": 3, b"c": 4}), return_counts=True)
+    chances = np.exp(rules.build_pairs(codes, n, 3).astype(float))
+    assert np.allclose(chances[:5, [rules.OTHER, 2, 3, 4]].sum(axis=1), 1, atol=1e-5)
+    assert chances[2, 3] > chances[2, 4] > chances[2, rules.OTHER]
+
+
 def test_language_model_sums_to_one_and_scores_by_the_back_off_rule(spark, documents):
     docs = documents(["a b a c", "a b b", "c a b", None]).select("doc_id", "text")
     runs = language_model.token_runs(docs.select("text"))
