@@ -5,6 +5,8 @@ from __future__ import annotations
 import csv
 import json
 import os
+import random
+import string
 import tempfile
 
 from pyspark.sql import functions as F
@@ -12,6 +14,7 @@ from pyspark.sql import functions as F
 from tunestack.schemas import CSV_FIELD_NAMES, LOG_FIELD_NAMES, LOG_RECORD, SONG_RECORD
 from tunestack.sinks.files import append_rows
 from tunestack.sources import files
+from tunestack.streaming import jobs
 
 
 def _tree():
@@ -80,3 +83,20 @@ def test_event_csv_tree_and_append(spark):
     append_rows(df, table)
     append_rows(df, table)
     assert spark.read.parquet(table).count() == 6
+
+
+def test_events_seen_are_kept_by_short_keys(spark, tmp_path):
+    # Events made up for the test; the last one comes again in the next file, apart from one that has "" for null.
+    rng = random.Random(2)
+    events = [{"ts": k, "sessionId": k, "song": None, "userAgent": "".join(rng.choices(string.printable[:62], k=3000))} for k in range(300)]
+    folder = tmp_path / "log_data" / "2020" / "01"
+    folder.mkdir(parents=True)
+    for day, rows in enumerate([events, [events[-1], events[-1] | {"song": ""}]], 1):
+        file = folder / f"2020-01-0{day}-events.json"
+        file.write_text("\n".join(map(json.dumps, rows)))
+        os.utime(file, (day * 1000, day * 1000))
+    out, checkpoint = str(tmp_path / "out"), tmp_path / "checkpoint"
+    jobs.run(jobs.dedup_events(jobs.log_file_stream(spark, str(tmp_path), files_per_batch=1), out, str(checkpoint)))
+    got = spark.read.parquet(out).groupBy("first_file").count().collect()
+    assert sorted(r["count"] for r in got) == [1, 300]
+    assert sum(f.stat().st_size for f in checkpoint.rglob("*.sst")) + sum(f.stat().st_size for f in checkpoint.rglob("*.zip")) < 300_000
