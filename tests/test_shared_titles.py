@@ -67,3 +67,29 @@ def test_grouped_rows_stand_for_the_whole_fact(spark):
     whole = staged.fact_rows(events, artists, songs).groupBy("start_time").count()
     grouped = staged.grouped_fact_rows(events, artists, songs).groupBy("start_time").agg(F.sum("rows"))
     assert sorted(map(tuple, grouped.collect())) == sorted(map(tuple, whole.collect())) == [(1, 12), (2, 6), (3, 1)]
+
+
+def test_fact_is_numbered_before_songs_are_written_out(spark):
+    records = spark.createDataFrame([
+        song("1", "SO1", "Hello", "AR1", "Band", 1.0), song("2", "SO2", "Hello", "AR2", "Band", 2.0),
+        song("3", "SO1", "Bye", "AR1", "Band", 1.0), song("4", "SO4", "Hello", "AR4", "Solo", 3.0),
+        song("5", "SO5", "Bye", "AR5", "Solo", 3.0), song("6", "SO3", "Bye", "AR1", "Band", 7.0),
+    ], SONG_RECORDS)
+    events = spark.createDataFrame([
+        event(1, artist="Band", song_="Hello"), event(1, artist="Band", song_="Bye"), event(1, artist="Nobody", song_="Unknown"),
+        event(2, artist="Solo", song_="Hello"), event(2, artist="Solo", song_="Hello"), event(3, artist=None, song_=None),
+    ], LOG_EVENTS)
+    artists, songs = staged.build_artists(records), staged.build_songs(records)
+    order = [F.col(c).asc_nulls_first() for c in staged.STAGED_FACT_ORDER]
+    rows = [tuple(r) for r in staged.fact_rows(events, artists, songs).select(*staged.STAGED_FACT_ORDER).orderBy(*order).collect()]
+    for layout in (None, ["location", "level"]):
+        fact = staged.build_songplays(events, artists, songs, layout).select("songplay_id", *staged.STAGED_FACT_ORDER)
+        assert sorted(map(tuple, fact.collect()), key=lambda r: r[0]) == [(i, *r) for i, r in enumerate(rows)]
+
+
+def test_songs_of_a_common_title_share_a_row_until_written(spark, one_title):
+    records = staged.tables.song_records(spark, one_title)
+    artists = staged.build_artists(records).where("artist_id < 'AR000002'")
+    numbered = staged.numbered_songs(staged.build_songs(records))
+    folded = staged.folded_songplays(staged.tables.log_events(spark, one_title), artists, numbered)
+    assert folded.agg(F.count("*"), F.sum("songs"), F.max("songplay_id")).first() == (2 * PLAYS, 2 * PLAYS * SONGS, (2 * PLAYS - 1) * SONGS)
