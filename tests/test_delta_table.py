@@ -73,3 +73,19 @@ def test_a_backlog_of_small_files_takes_few_batches(spark, tmp_path, monkeypatch
         assert users.last_batch() + 1 == batches
         assert [tuple(r) for r in users.current().select("user_id", "first_name", "level").collect()] == [("7", "N1", "l9")]
         assert sorted(tuple(r) for r in counts.current().collect()) == [("X", f"l{day}", 1) for day in range(1, 10)]
+
+
+def test_copies_filed_late_count_once_in_any_batch(spark, tmp_path, monkeypatch):
+    folder = tmp_path / "log_data" / "2018" / "11"
+    folder.mkdir(parents=True)
+    # Plays of 1 November made up for the test: "a" is filed in time and again too late, "b" only too late, "c" only in time.
+    for day, songs in {1: "ac", 5: "ab", 6: "ab", 7: "b"}.items():
+        (folder / f"2018-11-0{day}-events.json").write_text(
+            "".join(f'{{"page": "NextSong", "song": "{s}", "ts": 1541030400000}}\n' for s in songs))
+    for limit, batches in ((jobs.BATCH_BYTES, 1), (1, 4)):
+        monkeypatch.setattr(jobs, "BATCH_BYTES", limit)
+        base = str(tmp_path / f"limit-{limit}")
+        table = jobs.daily_late_table(spark, base + "/daily")
+        jobs.run(jobs.daily_plays_late_limit(jobs.log_file_stream(spark, str(tmp_path)), table, base + "/progress"))
+        assert table.last_batch() + 1 == batches
+        assert [(str(r.event_date), r.plays, r.dropped) for r in table.current().collect()] == [("2018-11-01", 2, 1)]
